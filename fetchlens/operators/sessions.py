@@ -43,6 +43,7 @@ from fetchlens.functions.arith import (
     tenths_to_hours,
     whole_minutes,
 )
+from fetchlens.operators.outcomes import top_k
 from fetchlens.schema import DONE, LOGIN_PROMPTS, SESSION_KEYS
 
 PAIR = ["user_id", "provider_id"]
@@ -297,9 +298,32 @@ def group_session_stats(sessions: DataFrame, by: str | Column, name: str) -> Dat
     return grouped.select(name, "sessions", "active_sessions", "users", *STAT_MEASURES[2:])
 
 
+# Session length bands: (name, upper bound in hours, exclusive); the last is open.
+LENGTH_BANDS = [("under_1h", 1.0), ("1h_6h", 6.0), ("6h_24h", 24.0), ("1d_7d", 168.0), ("over_7d", None)]
+
+
+def length_band(hours: str | Column) -> Column:
+    """Name of the length band that a session length in hours falls in."""
+    h = F.col(hours) if isinstance(hours, str) else hours
+    expr = None
+    for name, upper in LENGTH_BANDS:
+        if upper is None:
+            break
+        expr = F.when(h < upper, F.lit(name)) if expr is None else expr.when(h < upper, F.lit(name))
+    return expr.otherwise(F.lit(LENGTH_BANDS[-1][0]))
+
+
+def length_histogram(sessions_df: DataFrame) -> DataFrame:
+    """Per vendor name and length band: valid sessions of positive length, and the open ones among them."""
+    return (
+        positive_sessions(sessions_df)
+        .withColumn("band", length_band("session_hours"))
+        .groupBy("provider_name", "band")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.count_if("is_active").alias("active_sessions"))
+    )
+
+
 def rank_sessions(stats: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` statistics rows, most sessions first, ties by key with NULLs first."""
-    from fetchlens.operators.outcomes import top_k
-
     order = [F.col("sessions").desc(), *[F.col(k).asc_nulls_first() for k in SESSION_KEYS]]
     return top_k(stats, order, limit)

@@ -90,6 +90,11 @@ def initiator_daily_outcome_rates(spark: SparkSession, tables_dir: str) -> DataF
     return outcomes.outcome_rates(thread_final_status(spark, tables_dir), ["attempt_date", "initiator"])
 
 
+def provider_daily_outcome_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor name and day: attempts and outcome percentages, to see when a vendor turns hostile."""
+    return outcomes.outcome_rates(thread_final_status(spark, tables_dir), ["provider_name", "attempt_date"])
+
+
 def daily_attempt_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.daily_totals(thread_final_status(spark, tables_dir))
 
@@ -175,6 +180,11 @@ def segment_session_stats(spark: SparkSession, tables_dir: str, as_of: str = REP
     return sessions.group_session_stats(valid_sessions(spark, tables_dir, as_of), seg, "seg")
 
 
+def session_length_histogram(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Per vendor name: valid sessions of positive length per length band, and how many are still open."""
+    return sessions.length_histogram(valid_sessions(spark, tables_dir, as_of))
+
+
 def session_records(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Compact session records."""
     return compact.compact_sessions(session_stats(spark, tables_dir, as_of), rules(spark, tables_dir))

@@ -70,6 +70,7 @@ DAILY_OUTCOME_RATES = _rates("account_id, provider_name, attempt_date, initiator
 PROVIDER_OUTCOME_RATES = _rates("provider_name")
 ACCOUNT_OUTCOME_RATES = _rates("account_id")
 INITIATOR_DAILY_OUTCOME_RATES = _rates("attempt_date, initiator")
+PROVIDER_DAILY_OUTCOME_RATES = _rates("provider_name, attempt_date")
 
 EXACT_DAILY_COUNTS = f"""
 SELECT account_id, provider_name, attempt_date, initiator, CAST(count(thread_id) AS BIGINT) AS attempts,
@@ -244,6 +245,15 @@ FROM (SELECT *, {segment_sql("v.account_id")} AS seg FROM ({VALID_SESSIONS}) v)
 GROUP BY seg
 """
 
+SESSION_LENGTH_HISTOGRAM = f"""
+SELECT provider_name,
+  CASE WHEN session_hours < 1 THEN 'under_1h' WHEN session_hours < 6 THEN '1h_6h'
+       WHEN session_hours < 24 THEN '6h_24h' WHEN session_hours < 168 THEN '1d_7d' ELSE 'over_7d' END AS band,
+  CAST(count(*) AS BIGINT) AS sessions, CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active_sessions
+FROM ({VALID_SESSIONS}) WHERE session_hours > 0
+GROUP BY ALL
+"""
+
 SESSION_LENGTH_EXPORT = f"""
 SELECT user_id AS uid, account_id AS aid, provider_name AS pn, sessions AS n, active_sessions > 0 AS active,
   round_even(avg_hours, 1) AS avg, round_even(p50_hours, 1) AS p50, round_even(min_hours, 1) AS min,

@@ -20,6 +20,8 @@ JOBS = [
     (batch.account_outcome_rates, X.ACCOUNT_OUTCOME_RATES),
     (batch.initiator_daily_outcome_rates, X.INITIATOR_DAILY_OUTCOME_RATES),
     (batch.daily_attempt_totals, X.DAILY_ATTEMPT_TOTALS),
+    (batch.provider_daily_outcome_rates, X.PROVIDER_DAILY_OUTCOME_RATES),
+    (batch.session_length_histogram, X.SESSION_LENGTH_HISTOGRAM),
     (batch.account_segments, X.ACCOUNT_SEGMENTS),
     (batch.segment_totals, X.SEGMENT_TOTALS),
     (batch.segment_daily_success, X.SEGMENT_DAILY_SUCCESS),
