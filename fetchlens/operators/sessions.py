@@ -25,6 +25,7 @@ key's density.  The running maximum is taken within each bucket, and what
 crosses bucket borders (the last prompt before a bucket, the first prompt
 after it) comes from a per-bucket summary that has a few rows per bucket.
 The result is identical for any bucket size; only task sizes change.
+Without busy keys there are no borders and the pass is a single window.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fetchlens.config import shared_dir
 from fetchlens.functions.arith import (
     MICROS_PER_HOUR,
     mean_one_decimal,
@@ -111,13 +113,20 @@ def bucket_widths(rows: DataFrame, bucket_rows: int) -> DataFrame:
     )
 
 
-def _with_buckets(points: DataFrame, widths: DataFrame) -> DataFrame:
-    """Attach a time bucket to every point; keys without a width form one bucket."""
+def _with_buckets(points: DataFrame, widths: DataFrame) -> tuple[DataFrame, int]:
+    """Attach a time bucket to every point; keys without a width form one bucket.
+
+    Returns the points and the number of busy keys.  The widths are broadcast
+    only after counting them; beyond ``MAX_BROADCAST_KEYS`` they are joined
+    by shuffle instead.
+    """
     busy = widths.limit(MAX_BROADCAST_KEYS + 1).count()
+    if not busy:
+        return points.withColumn("_width", F.lit(None).cast("long")).withColumn("_bucket", F.lit(0).cast("long")), 0
     side = F.broadcast(widths) if busy <= MAX_BROADCAST_KEYS else widths
     joined = points.join(side, PAIR, "left")
     bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(F.col("ts") / F.col("_width")))
-    return joined.withColumn("_bucket", bucket.cast("long"))
+    return joined.withColumn("_bucket", bucket.cast("long")), busy
 
 
 def interval_activity(
@@ -135,7 +144,13 @@ def interval_activity(
     """
     points = _points(threads)
     widths = bucket_widths(sizing_rows if sizing_rows is not None else threads, bucket_rows)
-    points = _with_buckets(points, widths)
+    points, busy = _with_buckets(points, widths)
+    if busy:
+        # The window pass and the border summary both read the points; one
+        # copy, hash-partitioned on the window key and written to the shared
+        # checkpoint folder, serves both without a second shuffle.
+        shared_dir(points.sparkSession)
+        points = points.repartition(*PAIR, "_bucket").checkpoint()
 
     prompt_ts = F.when(F.col("is_prompt"), F.col("ts"))
     in_bucket = Window.partitionBy(*PAIR, "_bucket").orderBy("ts")
@@ -146,20 +161,26 @@ def interval_activity(
         F.min(prompt_ts).over(in_bucket.rangeBetween(1, Window.unboundedFollowing)).alias("_next_in"),
     )
 
-    # What crosses bucket borders: only split keys have more than one bucket.
-    across = Window.partitionBy(*PAIR).orderBy("_bucket")
-    borders = (
-        points.where(F.col("_width").isNotNull())
-        .groupBy(*PAIR, "_bucket")
-        .agg(F.max(prompt_ts).alias("_bmax"), F.min(prompt_ts).alias("_bmin"))
-        .select(
-            *PAIR,
-            "_bucket",
-            F.max("_bmax").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_in"),
-            F.min("_bmin").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_out"),
+    if busy:
+        # What crosses bucket borders: only busy keys have more than one bucket.
+        across = Window.partitionBy(*PAIR).orderBy("_bucket")
+        borders = (
+            points.where(F.col("_width").isNotNull())
+            .groupBy(*PAIR, "_bucket")
+            .agg(F.max(prompt_ts).alias("_bmax"), F.min(prompt_ts).alias("_bmin"))
+            .select(
+                *PAIR,
+                "_bucket",
+                F.max("_bmax").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_in"),
+                F.min("_bmin").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_out"),
+            )
         )
-    )
-    located = scanned.join(borders, [*PAIR, "_bucket"], "left").select(
+        scanned = scanned.join(borders, [*PAIR, "_bucket"], "left")
+    else:
+        none = F.lit(None).cast("long")
+        scanned = scanned.withColumn("_carry_in", none).withColumn("_carry_out", none)
+
+    located = scanned.select(
         *PAIR,
         "event_id",
         "account_id",
