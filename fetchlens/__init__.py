@@ -18,5 +18,3 @@ into the figures a fetch-performance dashboard shows:
 Every operator is a ``DataFrame -> DataFrame`` function built from Spark's
 own column expressions, so Catalyst plans the whole job.
 """
-
-__all__ = ["schema"]

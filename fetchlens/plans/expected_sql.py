@@ -1,4 +1,4 @@
-"""Reference SQL for the batch jobs, in DuckDB's dialect.
+"""Expected results of the batch jobs, written as SQL in DuckDB's dialect.
 
 Each constant states what one job returns, written independently of the
 Spark plan: the session figures use a plain range join where the Spark job

@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, on the sf0.01 tables and the odd tables."""
+"""Every batch job against its expected-results SQL, on the sf0.01 tables and the odd tables."""
 
 import os
 
