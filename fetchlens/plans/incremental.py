@@ -190,7 +190,10 @@ class DailyState:
                     .withColumn("first_day", F.coalesce("_first", today))
                     .drop("_tid", "_first")
                 )
-                days = new.select("first_day").distinct()
+                # Touched partitions: the first days of the old winners, and the batch's own day.
+                days = old.select("first_day").unionByName(
+                    kept.limit(1).select(today.alias("first_day"))
+                ).distinct()
                 in_days = stored.join(F.broadcast(days), "first_day", "left_semi")
                 keep = _anti(in_days, touched, ["thread_id"])
                 staged = (
@@ -240,18 +243,21 @@ class DailyState:
 
         if prev_seq is None:
             all_sessions = rebuilt
-            touched_keys = rebuilt.select(*SESSION_KEYS)
+            old_keys = None
             old_stats = None
         else:
             old_sessions = spark.read.parquet(self._version(prev_seq, "sessions"))
             all_sessions = _anti(old_sessions, pairs, PAIR).unionByName(rebuilt)
-            touched_keys = _semi(old_sessions, pairs, PAIR).select(*SESSION_KEYS).unionByName(
-                rebuilt.select(*SESSION_KEYS)
-            )
+            old_keys = _semi(old_sessions, pairs, PAIR).select(*SESSION_KEYS)
             old_stats = spark.read.parquet(self._version(prev_seq, "stats"))
         all_sessions.write.mode("overwrite").parquet(self._version(seq, "sessions"))
 
+        # Keys whose statistics can change: those of the touched pairs' sessions
+        # before and after the batch, read back from storage, not recomputed.
         written = spark.read.parquet(self._version(seq, "sessions"))
+        touched_keys = _semi(written, pairs, PAIR).select(*SESSION_KEYS)
+        if old_keys is not None:
+            touched_keys = touched_keys.unionByName(old_keys)
         fresh = sessions.session_stats(_semi(written, touched_keys, SESSION_KEYS))
         stats = fresh if old_stats is None else _anti(old_stats, touched_keys, SESSION_KEYS).unionByName(fresh)
         stats.write.mode("overwrite").parquet(self._version(seq, "stats"))
