@@ -13,10 +13,12 @@ different winner in the two jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchlens.functions.arith import utc_date
+from fetchlens.functions.arith import MICROS_PER_HOUR, utc_date
 from fetchlens.schema import DONE, THREAD_COLUMNS
 
 
@@ -37,7 +39,7 @@ def known_events(events: DataFrame, require_user: bool = False) -> DataFrame:
     return kept
 
 
-def final_status(events: DataFrame, require_user: bool = False) -> DataFrame:
+def final_status(events: DataFrame, require_user: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One winning event per ``thread_id``, with its UTC ``attempt_date``.
 
     Planned as ``row_number() = 1`` over the thread: Catalyst keeps only the
@@ -51,7 +53,7 @@ def final_status(events: DataFrame, require_user: bool = False) -> DataFrame:
     return (
         ranked.where(F.col("_rank") == 1)
         .withColumn("attempt_date", utc_date("created_at"))
-        .select(THREAD_COLUMNS)
+        .select(*THREAD_COLUMNS, *keep)
     )
 
 
@@ -111,3 +113,52 @@ def filter_audit(events: DataFrame, a_threads: DataFrame, b_threads: DataFrame,
     for p in parts[1:]:
         unioned = unioned.unionByName(p)
     return unioned.agg(*[F.coalesce(F.sum(n), zero).alias(n) for n in names])
+
+
+def late_arrivals(events: DataFrame, late_after_hours: float = 1.0) -> DataFrame:
+    """Per UTC load day: how much data arrived late, and how many final outcomes rest on it.
+
+    An event is late when it was loaded more than ``late_after_hours`` after
+    it was reported (``ingested_at - created_at``); events without a report
+    time have no lag and are never late.  ``late_winners`` counts threads of
+    the daily job whose final event is a late event loaded that day: those
+    outcomes changed after the dashboard could first have shown them.
+
+    Events and winners are tagged and unioned into one aggregation per day,
+    so no join is needed.
+    """
+    lag = F.unix_micros("ingested_at") - F.unix_micros("created_at")
+    late = F.coalesce(lag > F.lit(int(late_after_hours * MICROS_PER_HOUR)), F.lit(False))
+    day_late = F.coalesce(lag > F.lit(24 * MICROS_PER_HOUR), F.lit(False))
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def flag(cond):
+        return F.when(cond, one).otherwise(zero)
+
+    raw = events.select(
+        utc_date("ingested_at").alias("load_date"),
+        one.alias("_e"),
+        flag(late).alias("_late"),
+        flag(day_late).alias("_day_late"),
+        lag.alias("_lag"),
+        zero.alias("_winner"),
+    )
+    winners = final_status(events, keep=["ingested_at"]).select(
+        utc_date("ingested_at").alias("load_date"),
+        zero.alias("_e"),
+        zero.alias("_late"),
+        zero.alias("_day_late"),
+        F.lit(None).cast("long").alias("_lag"),
+        flag(late).alias("_winner"),
+    )
+    return (
+        raw.unionByName(winners)
+        .groupBy("load_date")
+        .agg(
+            F.sum("_e").alias("events"),
+            F.sum("_late").alias("late_events"),
+            F.sum("_day_late").alias("day_late_events"),
+            F.round(F.max("_lag") / F.lit(float(MICROS_PER_HOUR)), 1).alias("max_lag_hours"),
+            F.sum("_winner").alias("late_winners"),
+        )
+    )

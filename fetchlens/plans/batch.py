@@ -63,6 +63,11 @@ def event_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.filter_audit(ev, a, b, threads.winner_mismatch(a, b))
 
 
+def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day: events, late events and final thread outcomes that rest on late events."""
+    return threads.late_arrivals(events(spark, tables_dir))
+
+
 # --- outcome rates --------------------------------------------------------------
 
 

@@ -51,6 +51,32 @@ SELECT
 """
 
 
+LATE_EVENT_REPORT = f"""
+WITH e AS (
+  SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS load_date,
+         epoch_us(ingested_at) - epoch_us(createdAt) AS lag
+  FROM agent_events
+),
+w AS (
+  SELECT CAST(timezone('UTC', a.ingested_at) AS DATE) AS load_date,
+         coalesce(epoch_us(a.ingested_at) - epoch_us(a.createdAt) > 3600000000, false) AS late
+  FROM agent_events a JOIN ({THREAD_FINAL_STATUS}) t ON a.event_id = t.event_id
+  QUALIFY row_number() OVER (PARTITION BY t.thread_id, t.event_id) = 1
+)
+SELECT d.load_date, d.events, d.late_events, d.day_late_events, d.max_lag_hours,
+       CAST(coalesce(w.late_winners, 0) AS BIGINT) AS late_winners
+FROM (
+  SELECT load_date, CAST(count(*) AS BIGINT) AS events,
+         CAST(count(*) FILTER (WHERE lag > 3600000000) AS BIGINT) AS late_events,
+         CAST(count(*) FILTER (WHERE lag > 86400000000) AS BIGINT) AS day_late_events,
+         round(max(lag) / 3600000000.0, 1) AS max_lag_hours
+  FROM e GROUP BY load_date
+) d LEFT JOIN (
+  SELECT load_date, count(*) FILTER (WHERE late) AS late_winners FROM w GROUP BY load_date
+) w ON d.load_date IS NOT DISTINCT FROM w.load_date
+"""
+
+
 def _rates(keys: str) -> str:
     def r(cond: str) -> str:
         return f"round(count(*) FILTER (WHERE {cond}) / count(thread_id) * 100, 2)"

@@ -13,6 +13,7 @@ JOBS = [
     (batch.winner_mismatch_threads, X.WINNER_MISMATCH_THREADS),
     (batch.final_status_counts, X.FINAL_STATUS_COUNTS),
     (batch.event_filter_audit, X.EVENT_FILTER_AUDIT),
+    (batch.late_event_report, X.LATE_EVENT_REPORT),
     (batch.daily_outcome_rates, X.DAILY_OUTCOME_RATES),
     (batch.exact_daily_counts, X.EXACT_DAILY_COUNTS),
     (batch.top_daily_outcomes, X.TOP_DAILY_OUTCOMES),
