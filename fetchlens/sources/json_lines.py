@@ -8,8 +8,9 @@ passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 
@@ -28,6 +29,6 @@ def write_json_lines(records: DataFrame, path: str, mode: str = "overwrite") ->
     to_json_lines(records).write.mode(mode).text(path)
 
 
-def read_json_lines(records_path: str, spark, schema) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines written by ``write_json_lines`` back under a schema."""
-    return spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").json(records_path)
+    return spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd").json(path)
