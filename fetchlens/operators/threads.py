@@ -81,11 +81,14 @@ def status_counts(threads: DataFrame) -> DataFrame:
     return threads.groupBy("status").agg(F.count(F.lit(1)).alias("threads"))
 
 
-def filter_audit(events: DataFrame, a_threads: DataFrame, b_threads: DataFrame, mismatched: DataFrame) -> DataFrame:
-    """One row of counts: events kept and dropped by each job, and threads they yield.
-
-    The four inputs are tagged and unioned into one aggregation, so every
-    branch aggregates locally and only a handful of partial rows is shuffled.
+def filter_audit(events: DataFrame, a_threads: DataFrame, b_threads: DataFrame) -> DataFrame:
+    """One row of counts: events kept and dropped by each job, and the threads they yield.
+
+    The two thread tables meet in one full outer join on ``thread_id``; both
+    are already hash-partitioned on it by their own window, so the join adds
+    no exchange, and it yields both thread counts and the mismatches.  The
+    raw events and the joined threads are tagged and unioned into a single
+    aggregation, so every branch aggregates locally before anything moves.
     """
     provider = F.col("provider_id").isNotNull()
     zero = F.lit(0).cast("long")
@@ -99,20 +102,20 @@ def filter_audit(events: DataFrame, a_threads: DataFrame, b_threads: DataFrame,
     def tagged(df, values):
         return df.select([v.alias(n) for n, v in zip(names, values)])
 
-    parts = [
-        tagged(
-            events,
-            [one, flag(~provider), flag(provider & F.col("user_id").isNull()), zero, zero, zero,
-             flag(provider & F.col("thread_id").isNull())],
-        ),
-        tagged(a_threads, [zero, zero, zero, one, zero, zero, zero]),
-        tagged(b_threads, [zero, zero, zero, zero, one, zero, zero]),
-        tagged(mismatched, [zero, zero, zero, zero, zero, one, zero]),
-    ]
-    unioned = parts[0]
-    for p in parts[1:]:
-        unioned = unioned.unionByName(p)
-    return unioned.agg(*[F.coalesce(F.sum(n), zero).alias(n) for n in names])
+    raw = tagged(
+        events,
+        [one, flag(~provider), flag(provider & F.col("user_id").isNull()), zero, zero, zero,
+         flag(provider & F.col("thread_id").isNull())],
+    )
+    a = a_threads.select("thread_id", F.col("event_id").alias("_a"))
+    b = b_threads.select("thread_id", F.col("event_id").alias("_b"))
+    both = F.col("_a").isNotNull() & F.col("_b").isNotNull()
+    paired = tagged(
+        a.join(b, "thread_id", "full_outer"),
+        [zero, zero, zero, flag(F.col("_a").isNotNull()), flag(F.col("_b").isNotNull()),
+         flag(F.col("thread_id").isNotNull() & both & (F.col("_a") != F.col("_b"))), zero],
+    )
+    return raw.unionByName(paired).agg(*[F.coalesce(F.sum(n), zero).alias(n) for n in names])
 
 
 def late_arrivals(events: DataFrame, late_after_hours: float = 1.0) -> DataFrame:

@@ -58,9 +58,7 @@ def final_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def event_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = events(spark, tables_dir)
-    a = threads.final_status(ev)
-    b = threads.final_status(ev, require_user=True)
-    return threads.filter_audit(ev, a, b, threads.winner_mismatch(a, b))
+    return threads.filter_audit(ev, threads.final_status(ev), threads.final_status(ev, require_user=True))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:

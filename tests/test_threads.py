@@ -60,7 +60,7 @@ def test_attempt_date_is_the_winners_utc_day(spark):
 def test_filter_audit_counts(spark):
     ev = events(spark, HAND_ROWS)
     a, b = threads.final_status(ev), threads.final_status(ev, require_user=True)
-    row = threads.filter_audit(ev, a, b, threads.winner_mismatch(a, b)).collect()[0].asDict()
+    row = threads.filter_audit(ev, a, b).collect()[0].asDict()
     assert row == {"events": 19, "no_provider": 1, "no_user": 1, "a_threads": 15, "b_threads": 15,
                    "mismatched_threads": 1, "null_thread_events": 0}
 
