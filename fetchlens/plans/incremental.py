@@ -18,8 +18,9 @@ the batch jobs over all events seen so far, whatever the batch sizes:
 State layout below ``state_dir``::
 
     threads_a/, threads_b/     partitioned by first_day, the load day of a
-                               thread's first event; a batch rewrites only
-                               the partitions it touches
+                               thread's first event; a batch finds its
+                               threads from two narrow columns and reads and
+                               rewrites only the partitions it touches
     v<seq>/counts|sessions|stats    one version per committed batch
     v<seq>/staged_*            what a batch changes, written before any
                                stored table is touched
@@ -182,7 +183,14 @@ class DailyState:
                 staged = threads.final_status(kept).withColumn("first_day", today).withColumn("_role", F.lit("new"))
             else:
                 touched = kept.select("thread_id")
-                old = _semi(stored, touched, ["thread_id"])
+                # Find the partitions of the touched threads from two narrow
+                # columns, then read whole rows only from those partitions.
+                # There is at most one partition per load day, so the list is small.
+                found = _semi(stored.select("thread_id", "first_day"), touched, ["thread_id"])
+                days = sorted({r.first_day for r in found.select("first_day").distinct().collect()}
+                              | {dt.date.fromisoformat(day)})
+                in_days = stored.where(F.col("first_day").isin(*days))
+                old = _semi(in_days, touched, ["thread_id"])
                 new = threads.final_status(old.select(EVENT_FIELDS).unionByName(kept))
                 first = old.select(F.col("thread_id").alias("_tid"), F.col("first_day").alias("_first"))
                 new = (
@@ -190,11 +198,6 @@ class DailyState:
                     .withColumn("first_day", F.coalesce("_first", today))
                     .drop("_tid", "_first")
                 )
-                # Touched partitions: the first days of the old winners, and the batch's own day.
-                days = old.select("first_day").unionByName(
-                    kept.limit(1).select(today.alias("first_day"))
-                ).distinct()
-                in_days = stored.join(F.broadcast(days), "first_day", "left_semi")
                 keep = _anti(in_days, touched, ["thread_id"])
                 staged = (
                     new.withColumn("_role", F.lit("new"))
