@@ -240,7 +240,12 @@ class DailyState:
         """Rebuild sessions of touched (user, provider id) pairs, then their statistics."""
         spark = self.spark
         pairs = changes.select(*PAIR).distinct()
-        current = _semi(self.thread_table("threads_b"), pairs, PAIR).select(THREAD_COLUMNS)
+        # Locate the touched pairs' threads from three narrow columns, then read
+        # whole rows only from the partitions (load days) that hold them.
+        stored = self.thread_table("threads_b")
+        found = _semi(stored.select(*PAIR, "first_day"), pairs, PAIR)
+        days = sorted(r.first_day for r in found.select("first_day").distinct().collect())
+        current = _semi(stored.where(F.col("first_day").isin(*days)), pairs, PAIR).select(THREAD_COLUMNS)
         activity = sessions.interval_activity(current, bucket_rows=self.bucket_rows)
         rebuilt = sessions.valid_sessions(activity, self.as_of)
 
