@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +14,29 @@ def held_out(key: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, label: str, keep_back: Column, limit: int) -> tuple[list[str], list[int]]:
-    """At most ``limit`` labelled texts (per label value), chosen by a hash of their id, with their labels.
+@dataclass(frozen=True)
+class Sample:
+    """Labelled texts for training, and by how much the log-odds of label 1 differ from those in the sample."""
+
+    texts: list[str]
+    labels: np.ndarray
+    offset: float
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, keep_back: Column, limit: int) -> Sample:
+    """About ``limit`` labelled texts of each label value, chosen by a hash of their id.
 
-    Held-out documents, null texts and null labels are never taken.  Rows of one
-    id with several labels count once per label.
+    Held-out documents, null texts and null labels are never taken.  The texts go
+    to the driver, so ``limit`` bounds what it holds at any size of the tables.
     """
-    known = labels.where(F.col(label).isNotNull() & ~keep_back).select("doc_id", F.col(label).cast("int").alias("y")).distinct()
-    sizes = dict(known.groupBy("y").count().collect())
-    # The hash threshold brings the sample near the limit before any text is read.
-    share = F.coalesce(*(F.when(F.col("y") == y, F.lit(min(1.0, 1.1 * limit / n))) for y, n in sizes.items()), F.lit(0.0))
+    known = (labels.where(F.col(label).isin(0, 1) & ~keep_back)
+             .select("doc_id", F.col(label).cast("int").alias("y")).distinct())
+    sizes = {0: 0, 1: 0} | dict(known.groupBy("y").count().collect())
+    # The hash keeps the sample near the limit before any text is read.
+    share = F.when(F.col("y") == 1, min(1.0, limit / max(1, sizes[1]))).otherwise(min(1.0, limit / max(1, sizes[0])))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text IS NOT NULL").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.y))
-    return [r.text for r in rows], [r.y for r in rows]
+    rows.sort(key=lambda r: (r.doc_id, r.y, r.text))
+    y = np.array([r.y for r in rows], np.float64)
+    odds = lambda ones, zeros: np.log((ones + 1) / (zeros + 1))
+    return Sample([r.text for r in rows], y, float(odds(sizes[1], sizes[0]) - odds(y.sum(), len(y) - y.sum())))

@@ -69,12 +69,17 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each data[start:end]; equal bytes have equal hashes wherever they stand."""
+def span_hasher(data: np.ndarray):
+    """A function of (starts, ends) that hashes each data[start:end]; equal bytes have equal hashes anywhere."""
     power, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * power[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each data[start:end]."""
+    return span_hasher(data)(starts, ends)
 
 
 def words(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
