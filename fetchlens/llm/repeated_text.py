@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchlens.config import table_path
+from fetchlens.llm.packed import dealt, pack, unpack
 from fetchlens.llm.tables import text_partitions
 from fetchlens.llm.text_arrays import BYTE_CODES, STEP, mix, ranges, span_hashes, text_slices
 
@@ -86,22 +87,6 @@ def chosen_tokens(tokens: np.ndarray, lead: np.ndarray, span: int) -> np.ndarray
     return tokens[covering == tokens]
 
 
-def dealt(bucket: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The parts of ``arrays`` by bucket."""
-    order = np.argsort(bucket, kind="stable")
-    own, first = np.unique(bucket[order], return_index=True)
-    for b, *parts in zip(own.tolist(), *(np.split(a[order], first[1:]) for a in arrays)):
-        yield b, parts
-
-
-def _bytes(arrays: list[np.ndarray]) -> pa.Array:
-    return pa.array([a.tobytes() for a in arrays], pa.binary())
-
-
-def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _in_order(block: pa.Table) -> pa.Table:
     """A block's documents by id; repeated ids by text, so that every pass numbers the rows alike."""
     return block.sort_by([("id", "ascending"), ("text", "ascending")])
@@ -117,7 +102,7 @@ def _sample(docs: DataFrame, span: int) -> tuple[np.ndarray, np.ndarray]:
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                     own = np.unique(chosen_tokens(tokens[a : max(a, b - TOKEN + 1)], lead[a:b], span))
                     # 400 tokens by rank stand for a long text, and frequent ones are as likely there as elsewhere.
-                    yield pa.RecordBatch.from_arrays([_bytes([own[:400]])], names=["tokens"])
+                    yield pa.RecordBatch.from_arrays([pack([own[:400]])], names=["tokens"])
 
     total = docs.count()
     sample = docs.sample(min(1.0, SAMPLED_DOCUMENTS / max(1, total)), seed=11).select("text")
@@ -139,21 +124,21 @@ def _tokens_of_block(ranges_at: np.ndarray, frequent: np.ndarray, span: int):
         rows = list(dealt(np.searchsorted(ranges_at, own, side="right"), own))
         return pa.table({"range": pa.array([r for r, _ in rows], pa.int32()),
                          "block": pa.array([key[0].as_py()] * len(rows), pa.int32()),
-                         "tokens": _bytes([parts[0] for _, parts in rows])})
+                         "tokens": pack([parts[0] for _, parts in rows])})
 
     return tokens_of_block
 
 
 def _repeated_tokens(table: pa.Table) -> pa.Table:
     """Of the tokens that each block sent to a range, those that stand in two places or more."""
-    every = np.sort(_joined(table["tokens"], np.uint64))
+    every = np.sort(unpack(table["tokens"], np.uint64))
     repeated = np.unique(every[1:][every[1:] == every[:-1]])
     kept = []
     for raw in table["tokens"].to_pylist():
         own = np.unique(np.frombuffer(raw, np.uint64))
         kept.append(own[np.isin(own, repeated, assume_unique=True)])
     some = pa.array([len(k) > 0 for k in kept], pa.bool_())
-    return pa.table({"block": table["block"], "tokens": _bytes(kept)}).filter(some)
+    return pa.table({"block": table["block"], "tokens": pack(kept)}).filter(some)
 
 
 STRINGS = "range int, block int, id binary, row binary, start binary, size binary, text binary"
@@ -162,7 +147,7 @@ STRINGS = "range int, block int, id binary, row binary, start binary, size binar
 def _strings_of_block(ranges_at: np.ndarray, frequent: np.ndarray, span: int):
     def strings_of_block(key: tuple[pa.Scalar, ...], block: pa.Table, repeated: pa.Table) -> pa.Table:
         """Runs of strings with one repeated leading token.  Of equal runs in the block only the first sends its text."""
-        wanted = np.sort(_joined(repeated["tokens"], np.uint64)) if repeated.num_rows else np.empty(0, np.uint64)
+        wanted = np.sort(unpack(repeated["tokens"], np.uint64)) if repeated.num_rows else np.empty(0, np.uint64)
         block, number = _in_order(block), key[0].as_py()
         ids = block["id"].to_numpy()
         met, rows = set(), []
@@ -190,7 +175,7 @@ def _strings_of_block(ranges_at: np.ndarray, frequent: np.ndarray, span: int):
                 for name, value in zip(out, (b, doc, row, place, size, data[ranges(start, length)])):
                     out[name].append(value)
         return pa.table({"range": pa.array(out["range"], pa.int32()), "block": pa.array([number] * len(out["range"]), pa.int32())}
-                        | {name: _bytes(out[name]) for name in ("id", "row", "start", "size", "text")})
+                        | {name: pack(out[name]) for name in ("id", "row", "start", "size", "text")})
 
     return strings_of_block
 
@@ -214,9 +199,9 @@ def _repeats_in_range(span: int):
     def repeats_in_range(table: pa.Table) -> pa.Table:
         """Sort the strings of a range and return, by block, the byte spans of those that stood earlier."""
         counts = np.array([len(x) // 4 for x in table["row"].to_pylist()], np.int64)
-        doc, row = _joined(table["id"], np.int64), _joined(table["row"], np.int32)
-        start, size = _joined(table["start"], np.int32).astype(np.int64), _joined(table["size"], np.int32).astype(np.int64)
-        block, text = np.repeat(table["block"].to_numpy(), counts), _joined(table["text"], np.uint8)
+        doc, row = unpack(table["id"], np.int64), unpack(table["row"], np.int32)
+        start, size = unpack(table["start"], np.int32).astype(np.int64), unpack(table["size"], np.int32).astype(np.int64)
+        block, text = np.repeat(table["block"].to_numpy(), counts), unpack(table["text"], np.uint8)
         whole = size < 0
         found = [(block[whole], row[whole], start[whole], start[whole] - size[whole] + span - 1)]
         open_ = np.flatnonzero(~whole)
@@ -240,14 +225,14 @@ def _repeats_in_range(span: int):
         block, row, begin, end = (np.concatenate(x) for x in zip(*found))
         parts = list(dealt(block, row.astype(np.int32), begin.astype(np.int32), end.astype(np.int32)))
         return pa.table({"block": pa.array([b for b, _ in parts], pa.int32())}
-                        | {name: _bytes([p[i] for _, p in parts]) for i, name in enumerate(("row", "begin", "end"))})
+                        | {name: pack([p[i] for _, p in parts]) for i, name in enumerate(("row", "begin", "end"))})
 
     return repeats_in_range
 
 
 def _without_repeats(block: pa.Table, spans: pa.Table) -> pa.Table:
     block = _in_order(block)
-    row, begin, end = (_joined(spans[c], np.int32) if spans.num_rows else np.empty(0, np.int32) for c in ("row", "begin", "end"))
+    row, begin, end = (unpack(spans[c], np.int32) if spans.num_rows else np.empty(0, np.int32) for c in ("row", "begin", "end"))
     order = np.lexsort((begin, row))
     row, begin, end = row[order], begin[order].astype(np.int64), end[order].astype(np.int64)
     lengths, removed, kept = [], [], []
