@@ -40,6 +40,7 @@ SPAN = 100
 TOKEN = 32
 SAMPLED_DOCUMENTS = 2000
 FLAGS = 1 << 16
+RANGES_PER_BLOCK = 4  # keeps the sort of a range small
 
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -267,7 +268,8 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text:
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     n = text_partitions(docs, "text")
     frequent, splitters = _sample(docs, span)
-    at = splitters[np.linspace(0, len(splitters), n, endpoint=False).astype(int)[1:]] if len(splitters) else splitters
+    cuts = np.linspace(0, len(splitters), RANGES_PER_BLOCK * n, endpoint=False).astype(int)[1:]
+    at = splitters[cuts] if len(splitters) else splitters
     blocks = (docs.select(F.coalesce("id", F.lit(-(1 << 63))).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
               .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")).repartition(n, "block"))
     tokens = blocks.groupBy("block").applyInArrow(_tokens_of_block(at, frequent, span), "range int, block int, tokens binary")
