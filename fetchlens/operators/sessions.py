@@ -13,19 +13,19 @@ with at least one success and at least two attempts.
 Plan
 ----
 Matching every prompt with every thread of its key would be a range join,
-quadratic for a busy key.  Intervals never overlap, so one ordered pass is
-enough: for each thread the interval it falls in starts at the latest prompt
-time at or before it.  That is a running maximum over the key in time order,
-and the interval's end is the earliest prompt time after its start.
-
-A window over the key alone would sort each key in one task, and one user
-with one vendor can hold a large share of all events.  So keys with more
-than ``bucket_rows`` rows are split into time buckets whose width follows the
-key's density.  The running maximum is taken within each bucket, and what
-crosses bucket borders (the last prompt before a bucket, the first prompt
-after it) comes from a per-bucket summary that has a few rows per bucket.
-The result is identical for any bucket size; only task sizes change.
-Without busy keys there are no borders and the pass is a single window.
+quadratic for a busy key.  Intervals never overlap, so ordered passes are
+enough, and one user with one vendor can hold a large share of all events,
+so no pass over raw threads sorts a whole key in one task:
+
+1. Within a key and day, a running maximum gives each thread the latest
+   prompt at or before it.  Threads are then summed up by that prompt; those
+   before the day's first prompt form one row of their own.
+2. Over these sums, one row per prompt and day, a running maximum carries
+   the last prompt of earlier days forward, and the next row gives an
+   interval's end.
+
+Every window frame starts at the first row and ends at the current one, so
+the work per key is a sort and one pass, whatever its size.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fetchlens.config import shared_dir
 from fetchlens.functions.arith import (
     MICROS_PER_HOUR,
     mean_one_decimal,
@@ -50,11 +49,7 @@ from fetchlens.schema import DONE, LOGIN_PROMPTS, SESSION_KEYS
 
 PAIR = ["user_id", "provider_id"]
 
-# Keys with more rows than this are split into time buckets.
-DEFAULT_BUCKET_ROWS = 2_000_000
-
-# Above this many busy keys their bucket widths are joined by shuffle, not broadcast.
-MAX_BROADCAST_KEYS = 200_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 INTERVAL_COLUMNS = ["user_id", "provider_id", "login_time", "next_login_time", "account_id", "provider_name"]
 ACTIVITY_COLUMNS = INTERVAL_COLUMNS + ["fetch_attempts", "successful_fetches"]
@@ -92,118 +87,38 @@ def _points(threads: DataFrame) -> DataFrame:
     )
 
 
-def bucket_widths(rows: DataFrame, bucket_rows: int) -> DataFrame:
-    """Time-bucket width in microseconds for each busy (user, provider id) key.
-
-    A key is busy when it has more than ``bucket_rows`` rows.  Its width aims
-    at ``bucket_rows`` rows per bucket, from the key's mean rows per active
-    hour (an hour with at least one row), so a stray timestamp from a reset
-    clock does not stretch the buckets.  Widths are at most one hour.
-    Rows need ``user_id``, ``provider_id`` and ``created_at``.
-    """
-    hour = F.floor(F.unix_micros("created_at") / F.lit(MICROS_PER_HOUR))
-    stats = (
-        rows.where(F.col("created_at").isNotNull())
-        .groupBy(*PAIR)
-        .agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct(hour).alias("_hours"))
-    )
-    width = F.floor(F.lit(float(MICROS_PER_HOUR) * bucket_rows) * F.col("_hours") / F.col("_n"))
-    return stats.where(F.col("_n") > bucket_rows).select(
-        *PAIR, F.greatest(F.lit(1), F.least(F.lit(MICROS_PER_HOUR), width)).cast("long").alias("_width")
-    )
-
-
-def _with_buckets(points: DataFrame, widths: DataFrame) -> tuple[DataFrame, int]:
-    """Attach a time bucket to every point; keys without a width form one bucket.
-
-    Returns the points and the number of busy keys.  The widths are broadcast
-    only after counting them; beyond ``MAX_BROADCAST_KEYS`` they are joined
-    by shuffle instead.
-    """
-    busy = widths.limit(MAX_BROADCAST_KEYS + 1).count()
-    if not busy:
-        return points.withColumn("_width", F.lit(None).cast("long")).withColumn("_bucket", F.lit(0).cast("long")), 0
-    side = F.broadcast(widths) if busy <= MAX_BROADCAST_KEYS else widths
-    joined = points.join(side, PAIR, "left")
-    bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(F.floor(F.col("ts") / F.col("_width")))
-    return joined.withColumn("_bucket", bucket.cast("long")), busy
-
-
-def interval_activity(
-    threads: DataFrame,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-    sizing_rows: DataFrame | None = None,
-) -> DataFrame:
+def interval_activity(threads: DataFrame) -> DataFrame:
     """Login intervals with the attempts and successes inside each.
 
     ``threads`` are final thread events as the session job chooses them.
-    ``sizing_rows`` (rows with ``user_id``, ``provider_id``, ``created_at``)
-    size the time buckets; any superset of the threads' keys works, such as
-    the raw events, which are cheaper to scan than the threads are to
-    recompute.  Defaults to ``threads``.
     """
-    points = _points(threads)
-    widths = bucket_widths(sizing_rows if sizing_rows is not None else threads, bucket_rows)
-    points, busy = _with_buckets(points, widths)
-    if busy:
-        # The window pass and the border summary both read the points; one
-        # copy, hash-partitioned on the window key and written to the shared
-        # checkpoint folder, serves both without a second shuffle.
-        shared_dir(points.sparkSession)
-        points = points.repartition(*PAIR, "_bucket").checkpoint()
-
-    prompt_ts = F.when(F.col("is_prompt"), F.col("ts"))
-    in_bucket = Window.partitionBy(*PAIR, "_bucket").orderBy("ts")
-    scanned = points.select(
-        "*",
-        # RANGE frames: rows at the same time see the same prompts.
-        F.max(prompt_ts).over(in_bucket.rangeBetween(Window.unboundedPreceding, 0)).alias("_prev_in"),
-        F.min(prompt_ts).over(in_bucket.rangeBetween(1, Window.unboundedFollowing)).alias("_next_in"),
+    points = _points(threads).withColumn("_day", F.floor(F.col("ts") / MICROS_PER_DAY))
+    # A RANGE frame: rows at the same time see the same prompts.
+    until_now = Window.partitionBy(*PAIR, "_day").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
+    located = points.withColumn("_login", F.max(F.when(F.col("is_prompt"), F.col("ts"))).over(until_now))
+
+    # Without a prompt earlier that day, a thread lies inside the interval that an earlier day opened.
+    inside = F.col("_login").isNull() | (F.col("ts") > F.col("_login"))
+    opens = F.col("is_prompt") & (F.col("ts") == F.col("_login"))
+    sums = located.groupBy(*PAIR, "_day", "_login").agg(
+        F.max(F.when(opens, F.struct("event_id", "account_id", "provider_name"))).alias("_opener"),
+        F.count_if(inside).alias("_attempts"),
+        F.count_if(inside & F.col("is_done")).alias("_successes"),
     )
-
-    if busy:
-        # What crosses bucket borders: only busy keys have more than one bucket.
-        across = Window.partitionBy(*PAIR).orderBy("_bucket")
-        borders = (
-            points.where(F.col("_width").isNotNull())
-            .groupBy(*PAIR, "_bucket")
-            .agg(F.max(prompt_ts).alias("_bmax"), F.min(prompt_ts).alias("_bmin"))
-            .select(
-                *PAIR,
-                "_bucket",
-                F.max("_bmax").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_in"),
-                F.min("_bmin").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_out"),
-            )
-        )
-        scanned = scanned.join(borders, [*PAIR, "_bucket"], "left")
-    else:
-        none = F.lit(None).cast("long")
-        scanned = scanned.withColumn("_carry_in", none).withColumn("_carry_out", none)
-
-    located = scanned.select(
-        *PAIR,
-        "event_id",
-        "account_id",
-        "provider_name",
-        "ts",
-        "is_prompt",
-        "is_done",
-        F.greatest("_prev_in", "_carry_in").alias("_login"),
-        F.least("_next_in", "_carry_out").alias("_next"),
-    )
-
-    inside = F.col("ts") > F.col("_login")
-    opener = F.when(F.col("is_prompt") & (F.col("ts") == F.col("_login")), F.col("event_id"))
+    by_key = Window.partitionBy(*PAIR)
+    carried = F.max("_login").over(
+        by_key.orderBy("_day", F.col("_login").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
     intervals = (
-        located.where(F.col("_login").isNotNull())
+        sums.withColumn("_login", carried)
+        .where(F.col("_login").isNotNull())
         .groupBy(*PAIR, "_login")
         .agg(
-            F.max(F.when(F.col("is_prompt") & (F.col("ts") == F.col("_login")), F.col("_next"))).alias("_end"),
-            F.max_by("account_id", opener).alias("account_id"),
-            F.max_by("provider_name", opener).alias("provider_name"),
-            F.count_if(inside).alias("fetch_attempts"),
-            F.count_if(inside & F.col("is_done")).alias("successful_fetches"),
+            F.max("_opener").alias("_opener"),
+            F.sum("_attempts").alias("fetch_attempts"),
+            F.sum("_successes").alias("successful_fetches"),
         )
+        .withColumn("_end", F.lead("_login").over(by_key.orderBy("_login")))
+        .select("*", "_opener.account_id", "_opener.provider_name")
     )
     return intervals.select(
         *PAIR,
@@ -216,9 +131,9 @@ def interval_activity(
     )
 
 
-def login_intervals(threads: DataFrame, **kwargs) -> DataFrame:
+def login_intervals(threads: DataFrame) -> DataFrame:
     """Login intervals per user and vendor connection: one per distinct prompt time."""
-    return interval_activity(threads, **kwargs).select(INTERVAL_COLUMNS)
+    return interval_activity(threads).select(INTERVAL_COLUMNS)
 
 
 def as_of_literal(as_of: datetime | str | None) -> Column:

@@ -31,14 +31,6 @@ def rules(spark: SparkSession, tables_dir: str):
     return load_rules(read_segment_rules(spark, table_path(tables_dir, "segment_rules")))
 
 
-def _sizing(ev: DataFrame) -> DataFrame:
-    """Cheap columns of the session job's events, used to size its time buckets."""
-    return threads.known_events(ev, require_user=True).select("user_id", "provider_id", "created_at")
-
-
-# --- final thread status ------------------------------------------------------
-
-
 def thread_final_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return threads.final_status(events(spark, tables_dir))
 
@@ -138,10 +130,8 @@ def capped_daily_summary(spark: SparkSession, tables_dir: str, k: int = DASHBOAR
 # --- login sessions ------------------------------------------------------------------
 
 
-def _activity(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
-    ev = events(spark, tables_dir)
-    b = threads.final_status(ev, require_user=True)
-    return sessions.interval_activity(b, sizing_rows=_sizing(ev), **kwargs)
+def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.interval_activity(threads.final_status(events(spark, tables_dir), require_user=True))
 
 
 def login_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

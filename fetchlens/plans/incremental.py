@@ -89,20 +89,20 @@ def _anti(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
 class DailyState:
     """The stored tables of one incremental job and its commit log."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, as_of: str = REPORT_AS_OF,
-                 bucket_rows: int = sessions.DEFAULT_BUCKET_ROWS):
+    def __init__(self, spark: SparkSession, state_dir: str, as_of: str = REPORT_AS_OF):
         self.spark = spark
         self.dir = state_dir.rstrip("/")
         self.as_of = as_of
-        self.bucket_rows = bucket_rows
-        self._commits: list[tuple[int, str]] | None = None
+        self._commits: list[tuple[int, str, str]] | None = None
 
     # commit log
 
-    def commits(self) -> list[tuple[int, str]]:
-        """Committed batches as (sequence number, day), in order.
+    def commits(self) -> list[tuple[int, str, str]]:
+        """Committed batches as (sequence number, day, content), in order.
 
-        A commit is an empty marker file named ``<seq>-<day>``, created under
+        ``content`` tells which events of the day were applied, see
+        ``load_days``.  A commit is an empty marker file named
+        ``<seq>-<day>-<content>``, created under
         a temporary name and renamed into place, so it appears whole or not
         at all.  The list is read from storage once and then kept up to date.
         """
@@ -112,19 +112,19 @@ class DailyState:
             if fs.exists(p):
                 for status in fs.listStatus(p):
                     name = status.getPath().getName()
-                    seq, _, day = name.partition("-")
-                    if seq.isdigit() and len(day) == 10:
-                        found.append((int(seq), day))
+                    seq, _, rest = name.partition("-")
+                    if seq.isdigit():
+                        found.append((int(seq), rest[:10], rest[11:]))
             self._commits = sorted(found)
         return list(self._commits)
 
-    def _commit(self, seq: int, day: str) -> None:
-        fs, final = _fs_path(self.spark, f"{self.dir}/_commits/{seq:06d}-{day}")
-        _, temp = _fs_path(self.spark, f"{self.dir}/_commits/_{seq:06d}-{day}.pending")
+    def _commit(self, seq: int, day: str, content: str) -> None:
+        fs, final = _fs_path(self.spark, f"{self.dir}/_commits/{seq:06d}-{day}-{content}")
+        _, temp = _fs_path(self.spark, f"{self.dir}/_commits/_{seq:06d}-{day}-{content}.pending")
         fs.create(temp, True).close()
         if not fs.rename(temp, final) and not fs.exists(final):
             raise RuntimeError(f"could not commit batch {seq} ({day})")
-        self._commits = sorted({*(self._commits or []), (seq, day)})
+        self._commits = sorted({*(self._commits or []), (seq, day, content)})
 
     def _version(self, seq: int, name: str) -> str:
         return f"{self.dir}/v{seq:06d}/{name}"
@@ -144,9 +144,9 @@ class DailyState:
 
     # one batch
 
-    def apply(self, seq: int, day: str, batch: DataFrame, tables: Iterable[str]) -> bool:
+    def apply(self, seq: int, day: str, batch: DataFrame, tables: Iterable[str], content: str = "") -> bool:
         """Apply one batch of events; returns False when it was already committed."""
-        if any(s == seq for s, _ in self.commits()):
+        if any(s == seq for s, _, _ in self.commits()):
             return False
         tables = set(tables)
         previous = self.commits()
@@ -159,7 +159,7 @@ class DailyState:
             changes_b = self._merge_threads(seq, day, batch, "threads_b", require_user=True)
             if "sessions" in tables:
                 self._update_sessions(seq, prev_seq, changes_b)
-        self._commit(seq, day)
+        self._commit(seq, day, content)
         return True
 
     def _merge_threads(self, seq: int, day: str, batch: DataFrame, name: str, require_user: bool) -> DataFrame:
@@ -246,7 +246,7 @@ class DailyState:
         found = _semi(stored.select(*PAIR, "first_day"), pairs, PAIR)
         days = sorted(r.first_day for r in found.select("first_day").distinct().collect())
         current = _semi(stored.where(F.col("first_day").isin(*days)), pairs, PAIR).select(THREAD_COLUMNS)
-        activity = sessions.interval_activity(current, bucket_rows=self.bucket_rows)
+        activity = sessions.interval_activity(current)
         rebuilt = sessions.valid_sessions(activity, self.as_of)
 
         if prev_seq is None:
@@ -282,10 +282,14 @@ class DailyState:
         return self.latest("stats").select(*SESSION_KEYS, *sessions.STAT_MEASURES)
 
 
-def load_days(events: DataFrame) -> list[dt.date]:
-    """The UTC days on which events were loaded, in order (one small row per day)."""
-    rows = events.select(utc_date("ingested_at").alias("d")).distinct().orderBy("d").collect()
-    return [r.d for r in rows if r.d is not None]
+def load_days(events: DataFrame) -> list[tuple[dt.date, str]]:
+    """The UTC days on which events were loaded, in order, each with a short text that tells its events apart.
+
+    There is one small row per day.
+    """
+    content = F.concat_ws(".", F.count("*"), F.hex(F.bit_xor(F.xxhash64("event_id"))))
+    rows = events.groupBy(utc_date("ingested_at").alias("d")).agg(content.alias("content")).orderBy("d").collect()
+    return [(r.d, r.content) for r in rows if r.d is not None]
 
 
 def day_batch(events: DataFrame, day: dt.date) -> DataFrame:
@@ -303,21 +307,24 @@ def run_daily_batches(
     stop_after: int | None = None,
     **state_args,
 ) -> DailyState:
-    """Apply every not yet committed day of ``events`` to the stored tables, in day order.
+    """Apply the days of ``events`` that the stored tables do not hold yet, in day order.
 
-    ``stop_after`` ends the run after that many batches have been applied,
-    as a stop would; running again resumes where it ended.
+    A day is applied again if other events of it are given than before, so events
+    that turn up later are not lost; repeated events change nothing.  ``events``
+    may also hold new days only.  ``stop_after`` ends the run after that many
+    batches have been applied, as a stop would; running again resumes where it ended.
     """
     state = DailyState(spark, state_dir, **state_args)
-    done_days = {d for _, d in state.commits()}
+    done = {(day, content) for _, day, content in state.commits()}
+    seq = max((s for s, _, _ in state.commits()), default=-1)
     applied = 0
-    for seq, day in enumerate(load_days(events)):
-        if day.isoformat() in done_days:
+    for day, content in load_days(events):
+        if (day.isoformat(), content) in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        state.apply(seq, day.isoformat(), day_batch(events, day), tables)
         applied += 1
+        state.apply(seq + applied, day.isoformat(), day_batch(events, day), tables, content)
     return state
 
 

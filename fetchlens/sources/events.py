@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,9 @@ from fetchlens.schema import (
 )
 
 
+FOOTER_READERS = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
@@ -46,12 +51,16 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet under a declared schema, failing when the files disagree with it.
+    """Read Parquet under a declared schema, failing when any file disagrees with it.
 
-    The check reads only file footers.  The scan itself then uses the declared
-    schema, so Spark never infers types from the data.
+    The check reads the footer of each file and no data.  A column that one file
+    lacks would otherwise be read as null, or refused, depending on the file that
+    Spark looks at first.
     """
-    check_schema(spark.read.parquet(path).schema, schema, what)
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            check_schema(found, schema, f"{what} in {file}" if len(files) > 1 else what)
     df = spark.read.parquet(path)
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

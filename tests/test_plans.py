@@ -38,6 +38,6 @@ def test_thread_winner_is_limited_before_the_shuffle(spark, sf001):
 def test_session_pass_has_no_range_join(spark, sf001):
     plan = plan_of(batch.interval_activity(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    # Without busy keys the pass is one window: no join at all, and one scan of the events.
+    # One plan for keys of any size: no join at all, and one scan of the events.
     assert "Join" not in plan
     assert plan.count("FileScan parquet") == 1

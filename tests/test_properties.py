@@ -54,22 +54,18 @@ def brute_force_intervals(b_rows):
 
 @SETTINGS
 @given(event_rows)
-def test_sessions_match_brute_force_and_any_bucket_size(spark, raw):
+def test_sessions_match_brute_force(spark, raw):
     ev = events(spark, _rows(raw))
     b = threads.final_status(ev, require_user=True)
     b_rows = [r.asDict() for r in b.collect()]
     expected = brute_force_intervals(b_rows)
 
-    def got(bucket_rows):
-        act = sessions.interval_activity(b, bucket_rows=bucket_rows)
-        return sorted(
-            ((r.user_id, r.provider_id, r.login_time, r.next_login_time, r.fetch_attempts, r.successful_fetches)
-             for r in act.collect()),
-            key=str,
-        )
-
-    assert got(sessions.DEFAULT_BUCKET_ROWS) == expected
-    assert got(1) == expected
+    got = sorted(
+        ((r.user_id, r.provider_id, r.login_time, r.next_login_time, r.fetch_attempts, r.successful_fetches)
+         for r in sessions.interval_activity(b).collect()),
+        key=str,
+    )
+    assert got == expected
 
 
 @SETTINGS

@@ -1,6 +1,8 @@
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from fetchlens.operators import sessions, threads
 from fixtures import AS_OF, HAND_ROWS, at, events
@@ -68,26 +70,18 @@ def test_three_minutes_is_kept_two_is_dropped(spark):
     assert [r.sessions for r in sessions.session_stats(valid).collect()] == [1]
 
 
-def test_split_keys_give_the_same_intervals(spark, sf001):
-    from fetchlens.plans import batch
-
-    ev = batch.events(spark, sf001)
-    b = threads.final_status(ev, require_user=True)
-    whole = sorted(map(tuple, sessions.interval_activity(b).collect()), key=str)
-    split = sorted(map(tuple, sessions.interval_activity(b, bucket_rows=3).collect()), key=str)
-    assert whole == split and len(whole) > 50
-
-
-def test_bucket_widths_follow_density(spark):
-    base = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
-    rows = [(i, "hot", "p", f"t{i}", "task_started", base + dt.timedelta(seconds=i)) for i in range(400)]
-    rows += [(1000, "hot", "p", "reset", "task_started", dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))]
-    rows += [(2000 + i, "cold", "p", f"c{i}", "task_started", base) for i in range(3)]
-    ev = events(spark, rows).select("user_id", "provider_id", "created_at")
-    widths = {r.user_id: r._width for r in sessions.bucket_widths(ev, bucket_rows=100).collect()}
-    assert set(widths) == {"hot"}
-    # 401 rows in 2 active hours: about 100 rows per bucket, so a quarter of an hour or less.
-    assert 0 < widths["hot"] <= 3_600_000_000 // 2
+def test_a_busy_key_takes_seconds(spark):
+    n = 1_000_000
+    rows = spark.range(n).select(
+        F.lit("u").alias("user_id"), F.lit("p").alias("provider_id"), F.lit("a").alias("account_id"),
+        F.lit("V").alias("provider_name"), F.col("id").alias("event_id"), F.lit("t").alias("thread_id"),
+        F.timestamp_seconds(F.lit(1_780_000_000) + F.col("id")).alias("created_at"),
+        F.when(F.col("id") % 10 == 0, "login_requested").otherwise("task_completed").alias("status"))
+    begun = time.monotonic()
+    got = sessions.interval_activity(rows).agg(
+        F.count("*"), F.sum("fetch_attempts"), F.sum("successful_fetches"), F.count("next_login_time")).first()
+    assert tuple(got) == (n // 10, n * 9 // 10, n * 9 // 10, n // 10 - 1)
+    assert time.monotonic() - begun < 60
 
 
 @pytest.mark.parametrize("approx", [False, True])
