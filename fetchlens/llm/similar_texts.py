@@ -6,15 +6,19 @@ shingles occurs in at least 0.8 n of its inverted lists.
 
 1. Documents of equal sets are one set from here on.
 2. In an order by hash, two linked sets share several of their first shingles.  Each
-   set puts a quarter of its shingles, and at least one more than it can miss, into
-   the inverted lists.
+   set puts two fifths of its shingles, twice as many as it can miss, into the inverted
+   lists.
 3. The longest lists of each set are set aside, one fewer than the lists that it
    must share with any partner.  So a partner still turns up in a short list, and
    passages that very many documents contain produce no candidates.
-4. The short lists are merged.  First every set is compared with one of each list only,
-   then those that are still in different groups with each other.  A group of a
-   thousand near copies so costs thousands of comparisons, not a million.
-5. A comparison probes the sorted shingles of one set for those of the other.
+4. Every set is compared with one set of each short list.  That joins most near copies,
+   however many there are.
+5. Sets of different groups may still link.  Sets that short lists connect form a
+   neighbourhood.  Its largest group is searched for partners of all other sets,
+   and those are searched too: the short ones of a set's inverted lists are merged by
+   counting, the long ones are only probed for what has come up often enough.
+   Neighbourhoods are searched in chunks of bounded size, and a set that has all
+   its partners in its own group is never a query.
 """
 
 from __future__ import annotations
@@ -30,13 +34,14 @@ from fetchlens.config import table_path
 from fetchlens.llm.components import components
 from fetchlens.llm.packed import dealt, pack, unpack
 from fetchlens.llm.tables import stored, text_partitions
-from fetchlens.llm.text_arrays import LOWER, NOT_SPACE, STEP, mix, run_starts, sequence_hashes, span_hashes, text_slices, words
+from fetchlens.llm.text_arrays import LOWER, NOT_SPACE, STEP, mix, ranges, run_starts, sequence_hashes, span_hashes, text_slices, words
 
 SHINGLE = 5
 SIMILAR = 80  # hundredths
+CHUNK_SETS = 2000
 #: The lists that a set adds to those it could miss, and how many of all its lists it may set aside.
-extra_lists = lambda n: np.maximum(1, n // 20)
-long_lists = lambda n: np.maximum(1, n // 25) - 1
+extra_lists = lambda n: np.maximum(1, n // 5)
+long_lists = lambda n: np.maximum(1, 4 * n // 25) - 1
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,62 +143,33 @@ def _short_lists(table: pa.Table) -> pa.Table:
 
 
 def _by_shingle(parts: int):
-    """Deal the short lists out by shingle; ``groups`` has the group of each set so far, or nothing."""
-
-    def by_shingle(lists: pa.Table, groups: pa.Table) -> pa.Table:
-        shingle, name, n = _columns(lists)
-        group = name.copy()
-        if groups.num_rows:
-            node, root = groups["node"].to_numpy(), groups["root"].to_numpy()
-            order = np.argsort(node)
-            at = np.minimum(np.searchsorted(node[order], name), len(node) - 1)
-            group = np.where(node[order][at] == name, root[order][at], name)
-        rows = list(dealt((mix(shingle ^ STEP[34]) % np.uint64(parts)).astype(np.int32), shingle, name, n, group))
-        return pa.table({"part": pa.array([r for r, _ in rows], pa.int32())}
-                        | {c: pack([p[i] for _, p in rows]) for i, c in enumerate(("shingle", "name", "n", "group"))})
+    def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Deal the short lists out by shingle."""
+        for batch in batches:
+            shingle, name, n = _columns(pa.Table.from_batches([batch]))
+            rows = list(dealt((mix(shingle ^ STEP[34]) % np.uint64(parts)).astype(np.int32), shingle, name, n))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r for r, _ in rows], pa.int32()), *(pack([p[i] for _, p in rows]) for i in range(3))],
+                names=["part", "shingle", "name", "n"])
 
     return by_shingle
 
 
-def _candidates(every: bool):
-    """Pairs from each short list: all sets with the first one, or every two that are in different groups."""
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = list(batches)
-        if not entries:
-            return
-        shingle, name, n, group = _columns(pa.Table.from_batches(entries), "group")
-        order = np.lexsort((name, shingle))
-        shingle, name, n, group = shingle[order], name[order], n[order].astype(np.int64), group[order]
-        first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])[: len(name)])
-        last = np.append(first[1:], len(name))
-        done = [np.empty((0, 2), np.int64)]
-        size = 0
-
-        def pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            near = (100 * np.minimum(n[a], n[b]) >= SIMILAR * np.maximum(n[a], n[b])) & (group[a] != group[b])
-            return np.stack([name[a[near]], name[b[near]]], 1)
-
-        def rows() -> pa.RecordBatch:
-            own = np.unique(np.concatenate(done), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(own[:, 0]), pa.array(own[:, 1])], names=["a", "b"])
-
-        if not every:
-            leader = np.repeat(first, last - first)
-            done.append(pairs(leader, np.arange(len(name))))
-        else:
-            for a, b in zip(first.tolist(), last.tolist()):
-                if (group[a:b] == group[a]).all():
-                    continue
-                for i in range(a, b - 1):
-                    done.append(pairs(np.full(b - i - 1, i), np.arange(i + 1, b)))
-                    size += len(done[-1])
-                    if size > 500_000:
-                        yield rows()
-                        done, size = [np.empty((0, 2), np.int64)], 0
-        yield rows()
-
-    return candidates
+def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair all sets of a short list with its first one."""
+    entries = list(batches)
+    if not entries:
+        return
+    shingle, name, n = _columns(pa.Table.from_batches(entries))
+    order = np.lexsort((name, shingle))
+    shingle, name, n = shingle[order], name[order], n[order].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]])[: len(name)])
+    leader = np.repeat(first, np.diff(np.append(first, len(name))))
+    other = np.flatnonzero(name != name[leader])
+    leader = leader[other]
+    near = 100 * np.minimum(n[leader], n[other]) >= SIMILAR * np.maximum(n[leader], n[other])
+    pairs, at = np.unique(np.stack([name[leader], name[other]], 1), axis=0, return_index=True)
+    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(near[at])], names=["a", "b", "near"])
 
 
 def _matching_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,13 +201,90 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def partners(query: np.ndarray, starts: np.ndarray, members: np.ndarray, lists: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The indexed sets that are similar enough to ``query``.
+
+    ``lists`` names the inverted list of each of the query's shingles that has one;
+    list i is members[starts[i]:starts[i + 1]], in order.
+    """
+    n = len(query)
+    needed = -(-SIMILAR * n // 100)
+    if len(lists) < needed:
+        return np.empty(0, np.int64)
+    length = starts[lists + 1] - starts[lists]
+    order = np.argsort(length, kind="stable")
+    aside = needed // 2
+    short, long = lists[order[: len(lists) - aside]], lists[order[len(lists) - aside :]]
+    count = np.bincount(members[ranges(starts[short], starts[short + 1] - starts[short])], minlength=len(size))
+    found = np.flatnonzero(count >= needed - aside)
+    shared = count[found]
+    for one in long.tolist():
+        if len(found) == 0:
+            break
+        own = members[starts[one] : starts[one + 1]]
+        at = np.minimum(np.searchsorted(own, found), len(own) - 1)
+        shared = shared + (own[at] == found)
+    return found[100 * shared >= SIMILAR * (n + size[found] - shared)]
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find links between groups; rows are (cell, query, name, root, text), a cell's rows together."""
+    rows = list(batches)
+    if not rows:
+        return
+    table = pa.Table.from_batches(rows)
+    cell, name, root = (table[c].to_numpy() for c in ("cell", "name", "root"))
+    query, sets = table["query"].to_numpy(), []
+    for _, data, bounds in text_slices(table["text"]):
+        values, firsts = shingle_sets(data, bounds)
+        sets += np.split(values, firsts[1:-1])
+    # A shingle counts for one cell only, so that all cells of the partition share an index.
+    sets = [mix(s ^ c) for s, c in zip(sets, cell.astype(np.uint64))]
+    indexed = np.flatnonzero(~query)
+    size = np.array([len(sets[i]) for i in indexed], np.int64)
+    if len(indexed) == 0:
+        return
+    shingles, member = np.concatenate([sets[i] for i in indexed]), np.repeat(np.arange(len(indexed)), size)
+    order = np.argsort(shingles, kind="stable")
+    shingles, member = shingles[order], member[order]
+    keys, first = np.unique(shingles, return_index=True)
+    starts = np.append(first, len(member))
+    links = []
+    for i in np.flatnonzero(query).tolist():
+        at = np.minimum(np.searchsorted(keys, sets[i]), len(keys) - 1)
+        found = indexed[partners(sets[i], starts, member, at[keys[at] == sets[i]], size)]
+        found = found[root[found] != root[i]]
+        _, one = np.unique(root[found], return_index=True)  # a link to each group joins them
+        links += [(int(name[i]), int(name[j])) for j in found[one]]
+    yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())],
+                                     names=["a", "b"])
+
+
+def _links_between_groups(near: DataFrame, groups: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
+    """Compare the sets of each neighbourhood whose groups differ; ``near`` are pairs that share a short list."""
+    hoods = components(near).withColumnsRenamed({"node": "name", "root": "hood"})
+    sets = hoods.join(groups.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    sizes = sets.groupBy("hood", "root").count()
+    of_hood = sizes.groupBy("hood").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("all"),
+        (F.sum("count") - F.max("count")).alias("others")).where("others > 0")
+    chunks = lambda c: F.ceil(F.col(c) / CHUNK_SETS).cast("int")
+    chunk = lambda c: F.pmod(F.xxhash64("name"), chunks(c)).cast("int")
+    every = lambda c: F.explode(F.sequence(F.lit(0), chunks(c) - 1))
+    sets = stored(sets.join(of_hood, "hood"), "neighbourhoods")
+    indexed = sets.withColumns({"row": chunk("all"), "query": F.lit(False)}).withColumn("column", every("others"))
+    queries = sets.where("root <> largest").withColumns({"column": chunk("others"), "query": F.lit(True)}).withColumn("row", every("all"))
+    cells = indexed.unionByName(queries).select(F.xxhash64("hood", "row", "column").alias("cell"), "query", "name", "root")
+    return (cells.join(texts, "name").select("cell", "query", "name", "root", "text")
+            .repartition(4 * parts, "cell").mapInArrow(_search, "a long, b long"))
+
+
 def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the least key that links lead to.
 
     ``key`` is a whole number.  Null and empty texts have no shingles and no links.
     Rows that share a key are separate documents; a null key stays null.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     parts = text_partitions(docs, "text", 16 << 20)
     named = stored(docs.mapInArrow(_named_sets, "id long, n long, name long"), "sets")
@@ -251,16 +304,13 @@ def group_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         docs.join(lists.select("name").mapInArrow(wanted, "name long").join(first, "name"), "id")
         .select("name", "text").mapInArrow(_matching_texts, "name long, text string").dropDuplicates(["name"]), "texts")
 
-    def compare(groups: DataFrame, every: bool) -> DataFrame:
-        groups = groups.withColumn("part", F.pmod("node", F.lit(parts)).cast("int"))
-        pairs = (lists.groupBy("part").cogroup(groups.groupBy("part")).applyInArrow(_by_shingle(parts), packed + ", group binary")
-                 .repartition(parts, "part").drop("part").mapInArrow(_candidates(every), "a long, b long").distinct())
-        of = lambda c: texts.select(F.col("name").alias(c), F.col("text").alias(f"text_{c}"))
-        return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_linked, "a long, b long")
-
-    links = stored(compare(spark.createDataFrame([], "node long, root long"), every=False), "links")
+    near = stored(lists.mapInArrow(_by_shingle(parts), packed).repartition(parts, "part")
+                  .mapInArrow(_leaders, "a long, b long, near boolean").distinct(), "pairs")
+    of = lambda c: texts.select(F.col("name").alias(c), F.col("text").alias(f"text_{c}"))
+    links = stored(near.where("near").join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b")
+                   .mapInArrow(_linked, "a long, b long"), "links")
     groups = components(links)
-    more = stored(compare(groups, every=True), "links")
+    more = stored(_links_between_groups(near, groups, texts, parts), "links")
     if not more.isEmpty():
         groups = components(links.unionAll(more))
     member = first.join(groups.withColumnRenamed("node", "name"), "name").select("name", "root", "id")
