@@ -22,9 +22,10 @@ def components(links: DataFrame) -> DataFrame:
         joined = stored(
             both.groupBy("a").agg(F.min(order("b")).alias("least"))
             .select(F.col("a").alias("node"), F.least("least", order("a"))["node"].alias("root")), "groups")
-        names = joined if names is None else names.withColumnRenamed("root", "was").join(
+        # Stored each round: else the plan, which the driver holds, would double with every use.
+        names = joined if names is None else stored(names.withColumnRenamed("root", "was").join(
             joined.select(F.col("node").alias("was"), F.col("root").alias("now")), "was", "left").select(
-            "node", F.coalesce("now", "was").alias("root"))
+            "node", F.coalesce("now", "was").alias("root")), "roots")
         to = lambda c: joined.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
         links = stored(
             links.join(to("a"), "a").join(to("b"), "b").where("root_a <> root_b")
