@@ -94,8 +94,8 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url", default:
     table = [[] for _ in range(slots)]
     for token, r in filed:
         entry = F.struct(*(F.lit(v).alias(k) for k, v in
-                           {"token": token, "rank": r.rank, "name": r.name, "verdict": r.verdict,
-                            "pattern": r.pattern}.items()))
+                           {"rank": r.rank, "name": r.name, "verdict": r.verdict, "pattern": r.pattern,
+                            "token": token}.items()))
         table[zlib.crc32(token.encode()) % slots].append(entry)
     nothing = F.filter(F.array(table_entry(table)), lambda r: F.lit(False))
     index = F.array(*(F.array(*entries) if entries else nothing for entries in table))
