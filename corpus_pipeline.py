@@ -37,7 +37,6 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return docs.join(groups.where("doc_id <> component_id"), "doc_id", "left_anti").select(COLUMNS)
 
 
-@F.pandas_udf("string")
 def whole_characters(texts: pd.Series) -> pd.Series:
     """Text of UTF-8 bytes; a character of which a cut left only a part goes."""
     return texts.map(lambda data: None if data is None else bytes(data).decode("utf-8", "ignore"))
@@ -45,7 +44,7 @@ def whole_characters(texts: pd.Series) -> pd.Series:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stood earlier; documents with nothing left go."""
-    cut = remove_repeats(docs).where(F.size("removed") > 0).select("doc_id", whole_characters("kept").alias("left"))
+    cut = remove_repeats(docs).where(F.size("removed") > 0).select("doc_id", F.pandas_udf(whole_characters, "string")("kept").alias("left"))
     text = F.coalesce("left", "text")
     return (docs.join(cut, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
             .where(F.col("left").isNull() | (F.trim("text") != "")).select(COLUMNS))

@@ -11,4 +11,4 @@ def test_a_cut_within_a_character_leaves_whole_characters(spark, sf001):
     rows = [(1, "first " + shared + "é end", "en", "a", 1), (2, "second " + shared + "è end", "en", "a", 1), (3, None, "en", "a", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, sf001).collect()}
-    assert kept == {1: rows[0][1], 2: "second end", 3: None} or kept == {1: rows[0][1], 2: "second end"}
+    assert kept == {1: rows[0][1], 2: "second end", 3: None}
