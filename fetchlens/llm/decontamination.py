@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchlens.config import table_path
+from fetchlens.llm.tables import stored
 from fetchlens.llm.text_arrays import ALPHANUMERIC, LOWER, ranges, sequence_hashes, span_hashes, text_slices, words
 
 WINDOW = 13
@@ -132,8 +133,8 @@ def _count_tokens(docs: DataFrame, tokens: np.ndarray) -> np.ndarray:
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
-    """The items that have text, in tables of about ``block_bytes``, one at a time on the driver."""
-    rows, size = [], 0
+    """The items that have text, in tables of about ``block_bytes``, one at a time on the driver; one empty table if none has."""
+    rows, size, first = [], 0, True
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL").distinct()
     for row in items.toLocalIterator():
         rows.append(row)
@@ -141,8 +142,9 @@ def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterato
         if size >= block_bytes:
             yield pa.table({"item_id": [r.item_id for r in rows], "text": [r.text for r in rows]})
             rows, size = [], 0
-    if rows:
-        yield pa.table({"item_id": [r.item_id for r in rows], "text": [r.text for r in rows]})
+            first = False
+    if rows or first:
+        yield pa.table({"item_id": pa.array([r.item_id for r in rows], pa.string()), "text": pa.array([r.text for r in rows], pa.string())})
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -155,10 +157,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOC
     docs = docs.select("doc_id", "text")
     schema = "doc_id long, n_words long, items array<string>, spans array<struct<first:long,last:long>>"
     passes = []
-    for table in [*item_blocks(benchmark, block_bytes)] or [pa.table({"item_id": pa.array([], pa.string()), "text": pa.array([], pa.string())})]:
+    for table in item_blocks(benchmark, block_bytes):
         windows = Windows(table["text"].combine_chunks())
         windows.file(_count_tokens(docs, windows.tokens))
-        passes.append(docs.mapInArrow(_search(windows, np.array(table["item_id"].to_pylist(), object)), schema))
+        # Stored, so that only one block at a time is held.
+        passes.append(stored(docs.mapInArrow(_search(windows, np.array(table["item_id"].to_pylist(), object)), schema), "passages"))
     if len(passes) == 1:
         return passes[0]
     found = passes[0]
