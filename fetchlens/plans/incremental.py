@@ -4,24 +4,26 @@ Batch ``d`` holds the events loaded (``ingested_at``) on UTC day ``d``;
 batches are applied in day order.  After every batch the stored tables equal
 the batch jobs over all events seen so far, whatever the batch sizes:
 
-* ``threads_a`` / ``threads_b``: the final event per thread as the daily
-  and the session job choose it.  The winner order is total, so the winner
-  over all events is the winner over the stored winner and the new events:
-  only threads that receive events are recomputed.
+* ``threads_a``: the final event per thread as the daily job chooses it.  The
+  winner order is total, so the winner over all events is the winner over the
+  stored winner and the new events: only threads that receive events are
+  recomputed.
 * ``counts``: exact outcome counts per daily group.  A batch changes a group
   only through the old and new winners of its touched threads, so the table
   is updated by exact integer deltas; a group left without rows is deleted.
-* ``sessions`` / ``stats``: valid sessions and their statistics.  Sessions
-  of a (user, provider id) pair are rebuilt only when one of its threads
-  changed, and statistics only for the keys those sessions belong to.
+* ``threads_b`` / ``stats``: what the session job needs, and its statistics.
+  Both only grow.  Each batch adds the final event of its threads among its
+  own events, and then the statistics of the users it touches, computed anew;
+  a user's newest rows count, and one row without figures stands for none.
 
 State layout below ``state_dir``::
 
-    threads_a/, threads_b/     partitioned by first_day, the load day of a
+    threads_a/                 partitioned by first_day, the load day of a
                                thread's first event; a batch finds its
                                threads from two narrow columns and reads and
                                rewrites only the partitions it touches
-    v<seq>/counts|sessions|stats    one version per committed batch
+    v<seq>/counts              one version per committed batch
+    v<seq>/threads_b|stats     what a committed batch adds
     v<seq>/staged_*            what a batch changes, written before any
                                stored table is touched
     _commits/<seq>-<day>       written last; a batch without it is redone
@@ -38,22 +40,28 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fetchlens.config import run_dir, table_path
 from fetchlens.functions.arith import utc_date
 from fetchlens.operators import outcomes, sessions, threads
 from fetchlens.plans.batch import REPORT_AS_OF
-from fetchlens.schema import DAILY_KEYS, OUTCOMES, SESSION_KEYS, THREAD_COLUMNS
+from fetchlens.schema import DAILY_KEYS, EVENT_SCHEMA, OUTCOMES, SESSION_KEYS, THREAD_COLUMNS
 from fetchlens.sources.events import read_events
 
 EVENT_FIELDS = [c for c in THREAD_COLUMNS if c != "attempt_date"]
 COUNT_COLUMNS = ["attempts", "rows", *OUTCOMES]
-PAIR = sessions.PAIR
 
 OUTCOME_TABLES = ("threads_a", "counts")
-SESSION_TABLES = ("threads_b", "sessions", "stats")
+SESSION_TABLES = ("threads_b", "stats")
+
+_event_types = {f.name: f.dataType.simpleString() for f in EVENT_SCHEMA.fields} | {"attempt_date": "date"}
+_columns = lambda names: ", ".join(f"{c} {_event_types.get(c, 'long')}" for c in names)
+THREAD_TABLE = _columns(THREAD_COLUMNS)
+COUNT_TABLE = _columns([*DAILY_KEYS, *COUNT_COLUMNS])
+STAT_TABLE = _columns(SESSION_KEYS) + ", " + ", ".join(
+    f"{c} {'long' if c.endswith('sessions') else 'double'}" for c in sessions.STAT_MEASURES) + ", batch int"
 
 # --- storage helpers -----------------------------------------------------------------
 
@@ -71,7 +79,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def _match(df: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys]).distinct()
+    k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in keys])
     return df.join(k, cond, how)
 
@@ -129,12 +137,12 @@ class DailyState:
     def _version(self, seq: int, name: str) -> str:
         return f"{self.dir}/v{seq:06d}/{name}"
 
-    def latest(self, name: str) -> DataFrame | None:
-        """A versioned table as of the last committed batch; ``None`` before the first."""
-        done = self.commits()
-        if not done:
-            return None
-        return self.spark.read.parquet(self._version(done[-1][0], name))
+    def _added(self, name: str, schema: str, also: Sequence[int] = ()) -> DataFrame:
+        """What all committed batches, and those of ``also``, have added to a table that only grows."""
+        batches = [*(seq for seq, _, _ in self.commits()), *also]
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(self._version(seq, name) for seq in batches))
 
     def thread_table(self, name: str) -> DataFrame | None:
         """A thread table as stored; ``None`` before its first batch."""
@@ -152,17 +160,15 @@ class DailyState:
         previous = self.commits()
         prev_seq = previous[-1][0] if previous else None
         if "threads_a" in tables:
-            changes_a = self._merge_threads(seq, day, batch, "threads_a", require_user=False)
+            changes_a = self._merge_threads(seq, day, batch, "threads_a")
             if "counts" in tables:
                 self._update_counts(seq, prev_seq, changes_a)
         if "threads_b" in tables:
-            changes_b = self._merge_threads(seq, day, batch, "threads_b", require_user=True)
-            if "sessions" in tables:
-                self._update_sessions(seq, prev_seq, changes_b)
+            self._update_sessions(seq, batch)
         self._commit(seq, day, content)
         return True
 
-    def _merge_threads(self, seq: int, day: str, batch: DataFrame, name: str, require_user: bool) -> DataFrame:
+    def _merge_threads(self, seq: int, day: str, batch: DataFrame, name: str) -> DataFrame:
         """Choose new winners for the threads the batch touches and rewrite their partitions.
 
         One staged dataset, written before the stored table is touched, holds
@@ -177,7 +183,7 @@ class DailyState:
 
         if not is_complete(spark, staged_path):
             stored = self.thread_table(name)
-            kept = threads.known_events(batch, require_user).select(EVENT_FIELDS)
+            kept = threads.known_events(batch).select(EVENT_FIELDS)
             today = F.lit(day).cast("date")
             if stored is None:
                 staged = threads.final_status(kept).withColumn("first_day", today).withColumn("_role", F.lit("new"))
@@ -236,50 +242,41 @@ class DailyState:
         )
         counts.write.mode("overwrite").parquet(self._version(seq, "counts"))
 
-    def _update_sessions(self, seq: int, prev_seq: int | None, changes: DataFrame) -> None:
-        """Rebuild sessions of touched (user, provider id) pairs, then their statistics."""
-        spark = self.spark
-        pairs = changes.select(*PAIR).distinct()
-        # Locate the touched pairs' threads from three narrow columns, then read
-        # whole rows only from the partitions (load days) that hold them.
-        stored = self.thread_table("threads_b")
-        found = _semi(stored.select(*PAIR, "first_day"), pairs, PAIR)
-        days = sorted(r.first_day for r in found.select("first_day").distinct().collect())
-        current = _semi(stored.where(F.col("first_day").isin(*days)), pairs, PAIR).select(THREAD_COLUMNS)
-        activity = sessions.interval_activity(current)
-        rebuilt = sessions.valid_sessions(activity, self.as_of)
-
-        if prev_seq is None:
-            all_sessions = rebuilt
-            old_keys = None
-            old_stats = None
-        else:
-            old_sessions = spark.read.parquet(self._version(prev_seq, "sessions"))
-            all_sessions = _anti(old_sessions, pairs, PAIR).unionByName(rebuilt)
-            old_keys = _semi(old_sessions, pairs, PAIR).select(*SESSION_KEYS)
-            old_stats = spark.read.parquet(self._version(prev_seq, "stats"))
-        all_sessions.write.mode("overwrite").parquet(self._version(seq, "sessions"))
-
-        # Keys whose statistics can change: those of the touched pairs' sessions
-        # before and after the batch, read back from storage, not recomputed.
-        written = spark.read.parquet(self._version(seq, "sessions"))
-        touched_keys = _semi(written, pairs, PAIR).select(*SESSION_KEYS)
-        if old_keys is not None:
-            touched_keys = touched_keys.unionByName(old_keys)
-        fresh = sessions.session_stats(_semi(written, touched_keys, SESSION_KEYS))
-        stats = fresh if old_stats is None else _anti(old_stats, touched_keys, SESSION_KEYS).unionByName(fresh)
-        stats.write.mode("overwrite").parquet(self._version(seq, "stats"))
+    def _update_sessions(self, seq: int, batch: DataFrame) -> None:
+        """Add the batch's own final events, then the statistics of every user whose threads it touches."""
+        threads.final_status(batch, require_user=True).write.mode("overwrite").parquet(self._version(seq, "threads_b"))
+        own = self.spark.read.schema(THREAD_TABLE).parquet(self._version(seq, "threads_b"))
+        seen = self._added("threads_b", THREAD_TABLE, also=[seq])
+
+        # A thread may have passed from one user to another, so both are touched,
+        # and a user's threads are chosen from all that is known of them.
+        users = _semi(seen, own, ["thread_id"]).select("user_id").distinct()
+        current = threads.final_status(_semi(seen, _semi(seen, users, ["user_id"]), ["thread_id"]).select(EVENT_FIELDS))
+        activity = sessions.interval_activity(_semi(current, users, ["user_id"]))
+        stats = sessions.session_stats(sessions.valid_sessions(activity, self.as_of))
+        (users.join(stats, "user_id", "left").select(*SESSION_KEYS, *sessions.STAT_MEASURES, F.lit(seq).alias("batch"))
+         .write.mode("overwrite").parquet(self._version(seq, "stats")))
 
     # results
 
     def thread_status(self, name: str = "threads_a") -> DataFrame:
-        return self.thread_table(name).select(THREAD_COLUMNS)
+        stored = self.thread_table(name)
+        return self.spark.createDataFrame([], THREAD_TABLE) if stored is None else stored.select(THREAD_COLUMNS)
 
     def outcome_rates(self) -> DataFrame:
-        return outcomes.rates_from_counts(self.latest("counts"))
+        done = self.commits()
+        counts = (self.spark.read.schema(COUNT_TABLE).parquet(self._version(done[-1][0], "counts")) if done
+                  else self.spark.createDataFrame([], COUNT_TABLE))
+        return outcomes.rates_from_counts(counts)
 
     def session_stats(self) -> DataFrame:
-        return self.latest("stats").select(*SESSION_KEYS, *sessions.STAT_MEASURES)
+        newest = F.max("batch").over(Window.partitionBy("user_id"))
+        return (
+            self._added("stats", STAT_TABLE)
+            .withColumn("_newest", newest)
+            .where((F.col("batch") == F.col("_newest")) & F.col("sessions").isNotNull())
+            .select(*SESSION_KEYS, *sessions.STAT_MEASURES)
+        )
 
 
 def load_days(events: DataFrame) -> list[tuple[dt.date, str]]:
