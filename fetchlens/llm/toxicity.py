@@ -71,20 +71,23 @@ class FactorizationMachine:
 
 def telling_slots(sample: Sample) -> np.ndarray:
     """Number the slots whose presence tells the labels apart best, by the chi-squared statistic."""
-    found = np.zeros((2, SLOTS))
+    found = np.zeros((2, SLOTS), np.int32)
     for first, data, bounds in text_slices(pa.array(sample.texts, pa.string())):
         text, slot = term_slots(data, bounds)
         pairs = np.unique(text * SLOTS + slot)
         y = sample.labels[first + pairs // SLOTS]
         for label in (0, 1):
-            found[label] += np.bincount(pairs[y == label] % SLOTS, minlength=SLOTS)
-    both, share = found.sum(0), sample.labels.mean() if len(sample.labels) else 0.5
+            own, count = np.unique(pairs[y == label] % SLOTS, return_counts=True)
+            found[label, own] += count.astype(np.int32)
+    # Most slots are empty, so what follows looks only at those in use.
+    used = np.flatnonzero(found[0] + found[1] >= 3)
+    both, share = found[:, used].sum(0), sample.labels.mean() if len(sample.labels) else 0.5
     expected = both * share
-    statistic = np.where(both >= 3, (found[1] - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9), 0)
+    statistic = (found[1, used] - expected) ** 2 / np.maximum(expected * (1 - share), 1e-9)
     number = np.zeros(SLOTS, np.int16)
     best = np.argsort(-statistic, kind="stable")[:TERMS]
     best = best[statistic[best] > 6.6]  # 99 % sure, if it were a single test
-    number[best] = np.arange(1, len(best) + 1)
+    number[used[best]] = np.arange(1, len(best) + 1)
     return number
 
 
