@@ -28,13 +28,6 @@ def build_session(master: str | None = None, app_name: str = "fetchlens", **sett
     return builder.getOrCreate()
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Apply the runtime-changeable job settings to an existing session."""
-    for key, value in JOB_SETTINGS.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

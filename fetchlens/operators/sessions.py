@@ -10,22 +10,8 @@ exactly a prompt time belongs to neither side.  An interval is a *valid
 session* when it shows real use: closed with at least one success, or open
 with at least one success and at least two attempts.
 
-Plan
-----
-Matching every prompt with every thread of its key would be a range join,
-quadratic for a busy key.  Intervals never overlap, so ordered passes are
-enough, and one user with one vendor can hold a large share of all events,
-so no pass over raw threads sorts a whole key in one task:
-
-1. Within a key and day, a running maximum gives each thread the latest
-   prompt at or before it.  Threads are then summed up by that prompt; those
-   before the day's first prompt form one row of their own.
-2. Over these sums, one row per prompt and day, a running maximum carries
-   the last prompt of earlier days forward, and the next row gives an
-   interval's end.
-
-Every window frame starts at the first row and ends at the current one, so
-the work per key is a sort and one pass, whatever its size.
+Other products log the same story under other names: ``EventLog`` says which
+columns and status words a log uses, and every function here takes one.
 """
 
 from __future__ import annotations
@@ -33,11 +19,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fetchlens.functions.arith import (
-    MICROS_PER_HOUR,
     mean_one_decimal,
     mean_tenths,
     minutes_to_tenths,
@@ -45,12 +30,11 @@ from fetchlens.functions.arith import (
     whole_minutes,
 )
 from fetchlens.operators.outcomes import top_k
-from fetchlens.schema import DONE, LOGIN_PROMPTS, SESSION_KEYS
+from fetchlens.operators.stretches import between_marks, inside
+from fetchlens.schema import AGENT_LOG, SESSION_KEYS, EventLog
 
 PAIR = ["user_id", "provider_id"]
 
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
-
 INTERVAL_COLUMNS = ["user_id", "provider_id", "login_time", "next_login_time", "account_id", "provider_name"]
 ACTIVITY_COLUMNS = INTERVAL_COLUMNS + ["fetch_attempts", "successful_fetches"]
 SESSION_COLUMNS = ACTIVITY_COLUMNS + ["is_active", "session_hours"]
@@ -66,66 +50,40 @@ STAT_MEASURES = [
 ]
 
 
-def _is_prompt() -> Column:
-    return F.coalesce(F.col("status").isin(*LOGIN_PROMPTS), F.lit(False))
+def _is(statuses: Sequence[str]) -> Column:
+    return F.coalesce(F.col("status").isin(*statuses), F.lit(False))
 
 
-def _is_done() -> Column:
-    return F.coalesce(F.col("status") == F.lit(DONE), F.lit(False))
+def is_prompt(log: EventLog = AGENT_LOG) -> Column:
+    """Whether a thread ended at a login prompt."""
+    return _is(log.prompts)
 
 
-def _points(threads: DataFrame) -> DataFrame:
-    """Threads with a time, reduced to what the interval pass needs."""
-    return threads.where(F.col("created_at").isNotNull()).select(
-        *PAIR,
-        "event_id",
-        "account_id",
-        "provider_name",
-        F.unix_micros("created_at").alias("ts"),
-        _is_prompt().alias("is_prompt"),
-        _is_done().alias("is_done"),
-    )
+def timed(threads: DataFrame) -> DataFrame:
+    """Threads with a known time, which ``ts`` gives in microseconds."""
+    return threads.where(F.col("created_at").isNotNull()).withColumn("ts", F.unix_micros("created_at"))
 
 
-def interval_activity(threads: DataFrame) -> DataFrame:
+def interval_activity(threads: DataFrame, log: EventLog = AGENT_LOG) -> DataFrame:
     """Login intervals with the attempts and successes inside each.
 
     ``threads`` are final thread events as the session job chooses them.
     """
-    points = _points(threads).withColumn("_day", F.floor(F.col("ts") / MICROS_PER_DAY))
-    # A RANGE frame: rows at the same time see the same prompts.
-    until_now = Window.partitionBy(*PAIR, "_day").orderBy("ts").rangeBetween(Window.unboundedPreceding, 0)
-    located = points.withColumn("_login", F.max(F.when(F.col("is_prompt"), F.col("ts"))).over(until_now))
-
-    # Without a prompt earlier that day, a thread lies inside the interval that an earlier day opened.
-    inside = F.col("_login").isNull() | (F.col("ts") > F.col("_login"))
-    opens = F.col("is_prompt") & (F.col("ts") == F.col("_login"))
-    sums = located.groupBy(*PAIR, "_day", "_login").agg(
-        F.max(F.when(opens, F.struct("event_id", "account_id", "provider_name"))).alias("_opener"),
-        F.count_if(inside).alias("_attempts"),
-        F.count_if(inside & F.col("is_done")).alias("_successes"),
-    )
-    by_key = Window.partitionBy(*PAIR)
-    carried = F.max("_login").over(
-        by_key.orderBy("_day", F.col("_login").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0))
-    intervals = (
-        sums.withColumn("_login", carried)
-        .where(F.col("_login").isNotNull())
-        .groupBy(*PAIR, "_login")
-        .agg(
-            F.max("_opener").alias("_opener"),
-            F.sum("_attempts").alias("fetch_attempts"),
-            F.sum("_successes").alias("successful_fetches"),
-        )
-        .withColumn("_end", F.lead("_login").over(by_key.orderBy("_login")))
-        .select("*", "_opener.account_id", "_opener.provider_name")
-    )
-    return intervals.select(
+    points = timed(threads).select(
+        *PAIR, "ts", "event_id", "account_id", "provider_name",
+        is_prompt(log).alias("is_prompt"), _is(log.success).alias("is_done"))
+    opens = F.col("is_prompt") & (F.col("ts") == F.col("stretch_start"))
+    intervals = between_marks(points, PAIR, F.col("is_prompt"), {
+        "_opener": (F.max(F.when(opens, F.struct("event_id", "account_id", "provider_name"))), F.max),
+        "fetch_attempts": (F.count_if(inside()), F.sum),
+        "successful_fetches": (F.count_if(inside() & F.col("is_done")), F.sum),
+    })
+    return intervals.where(F.col("stretch_start").isNotNull()).select(
         *PAIR,
-        F.timestamp_micros("_login").alias("login_time"),
-        F.timestamp_micros("_end").alias("next_login_time"),
-        "account_id",
-        "provider_name",
+        F.timestamp_micros("stretch_start").alias("login_time"),
+        F.timestamp_micros("stretch_end").alias("next_login_time"),
+        "_opener.account_id",
+        "_opener.provider_name",
         "fetch_attempts",
         "successful_fetches",
     )

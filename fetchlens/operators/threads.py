@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchlens.functions.arith import MICROS_PER_HOUR, utc_date
-from fetchlens.schema import DONE, THREAD_COLUMNS
+from fetchlens.schema import AGENT_LOG, THREAD_COLUMNS, EventLog
 
 
-def winner_order() -> list:
+def winner_order(log: EventLog = AGENT_LOG) -> list:
     """Sort order that puts the winning event of a thread first."""
     return [
-        F.when(F.col("status") == F.lit(DONE), 1).otherwise(0).desc(),
+        F.when(F.col("status").isin(*log.success), 1).otherwise(0).desc(),
         F.col("created_at").desc_nulls_last(),
-        F.col("event_id").desc(),
+        *[F.col(c).desc_nulls_last() for c in log.ties],
     ]
 
 
@@ -39,7 +39,9 @@ def known_events(events: DataFrame, require_user: bool = False) -> DataFrame:
     return kept
 
 
-def final_status(events: DataFrame, require_user: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+def final_status(
+    events: DataFrame, require_user: bool = False, keep: Sequence[str] = (), log: EventLog = AGENT_LOG
+) -> DataFrame:
     """One winning event per ``thread_id``, with its UTC ``attempt_date``.
 
     Planned as ``row_number() = 1`` over the thread: Catalyst keeps only the
@@ -48,7 +50,7 @@ def final_status(events: DataFrame, require_user: bool = False, keep: Sequence[s
     reducer as one row per map task.
     """
     ranked = known_events(events, require_user).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("thread_id").orderBy(*winner_order()))
+        "_rank", F.row_number().over(Window.partitionBy("thread_id").orderBy(*winner_order(log)))
     )
     return (
         ranked.where(F.col("_rank") == 1)

@@ -5,8 +5,8 @@ are identical.  The clean table keeps every distinct row exactly once and
 changes no value: only ``task_completion_status`` and ``createdAt`` are
 renamed to ``status`` and ``created_at``.
 
-The table is partitioned by the UTC day of ``ingested_at``, which is how the
-daily incremental jobs read it.  Rows are range-partitioned on
+The table is partitioned by the UTC day of ``ingested_at``, so that a job over
+one load day reads that day's files only.  Rows are range-partitioned on
 ``(ingested_at, event_id)`` before deduplication: copies of an event share
 both values and so meet in one task, the deduplication needs no second
 shuffle, and every task writes files for only one or two days.
@@ -15,7 +15,6 @@ shuffle, and every task writes files for only one or two days.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fetchlens.config import run_dir, table_path
 from fetchlens.functions.arith import utc_date
@@ -37,10 +36,11 @@ def deduplicated_events(events: DataFrame) -> DataFrame:
 def ingest_events(spark: SparkSession, source_path: str, target_path: str) -> None:
     """Read the raw log under its declared schema and (re)write the clean table.
 
-    The write replaces the whole table and commits atomically, so running it
-    again after a stop leaves every event exactly once.
+    The job fails if any file of the log lacks a column.  The write replaces the
+    whole table.  A stop during it can leave no table or a part of one, without
+    the ``_SUCCESS`` marker; running the job again leaves every event exactly once.
     """
-    clean = deduplicated_events(read_events(spark, source_path))
+    clean = deduplicated_events(read_events(spark, source_path, every_file=True))
     (
         clean.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -54,8 +54,3 @@ def event_ingest(spark: SparkSession, tables_dir: str, target_path: str | None =
     target = target_path or f"{run_dir(spark, 'event_ingest')}/events"
     ingest_events(spark, table_path(tables_dir, "agent_events"), target)
     return read_clean_events(spark, target).select(EVENT_COLUMNS)
-
-
-def read_ingested_day(spark: SparkSession, table: str, day) -> DataFrame:
-    """The clean events loaded on one UTC day, read from that day's partition only."""
-    return spark.read.parquet(table).where(F.col(PARTITION_COLUMN) == F.lit(day)).select(EVENT_COLUMNS)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 # Raw event table as the agent writes it.
@@ -83,3 +86,36 @@ OUTCOME_COUNT_NAMES = {
 
 DAILY_KEYS = ["account_id", "provider_name", "attempt_date", "initiator"]
 SESSION_KEYS = ["user_id", "account_id", "provider_name"]
+
+
+@dataclass(frozen=True)
+class EventLog:
+    """How an event log names its columns, and what its status words mean.
+
+    ``columns`` gives the log's name for each clean column; clean columns
+    that it leaves out are absent from the log.  Among a thread's events of
+    equal standing and time, the highest of ``ties`` wins, column by column.
+    """
+
+    columns: Mapping[str, str]
+    success: tuple[str, ...] = (DONE,)
+    prompts: tuple[str, ...] = LOGIN_PROMPTS
+    ties: tuple[str, ...] = ("event_id",)
+
+    @property
+    def session_keys(self) -> list[str]:
+        """The keys of session statistics that the log knows."""
+        return [c for c in SESSION_KEYS if c in self.columns]
+
+
+AGENT_LOG = EventLog(columns={RENAMES.get(c, c): c for c in RAW_EVENT_SCHEMA.fieldNames()})
+
+CONNECTION_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("provider_id", T.StringType()),
+        T.StructField("change", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fetchlens.schema import (
+    AGENT_LOG,
+    CONNECTION_CHANGES_SCHEMA,
     EVENT_COLUMNS,
+    EVENT_SCHEMA,
     RAW_EVENT_SCHEMA,
-    RENAMES,
     RESULT_ROWS_SCHEMA,
     SEGMENT_RULES_SCHEMA,
+    EventLog,
 )
 
 
-FOOTER_READERS = 16
-
-
 class SchemaMismatch(ValueError):
     """A stored table does not have the declared columns and types."""
 
@@ -50,29 +48,55 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
-    """Read Parquet under a declared schema, failing when any file disagrees with it.
+# What a column reads as where its file lacks it; no event holds these values.
+ABSENT = {T.LongType(): "-9223372036854775808L", T.IntegerType(): "-2147483648", T.StringType(): "'<absent column>'",
+          T.TimestampType(): "TIMESTAMP '0001-01-01 00:00:00 UTC'"}
+
 
-    The check reads the footer of each file and no data.  A column that one file
-    lacks would otherwise be read as null, or refused, depending on the file that
-    Spark looks at first.
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str, every_file: bool = False) -> DataFrame:
+    """Read Parquet under a declared schema, which one file of the table is checked against.
+
+    With ``every_file`` the job that reads the rows also fails at the first file
+    that lacks a column, which would otherwise read as null.  No file is opened
+    twice for it.  A column of a wrong type fails in either case.
     """
-    files = spark.read.parquet(path).inputFiles()
-    with ThreadPoolExecutor(FOOTER_READERS) as pool:
-        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
-            check_schema(found, schema, f"{what} in {file}" if len(files) > 1 else what)
     df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    check_schema(df.schema, schema, what)
+    if not every_file:
+        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    marked = [T.StructField(f.name, df.schema[f.name].dataType, True,
+                            {"EXISTS_DEFAULT": ABSENT[f.dataType], "CURRENT_DEFAULT": "NULL"}) for f in schema.fields]
+    df = spark.read.schema(T.StructType(marked)).parquet(path)
+
+    def present(f: T.StructField) -> Column:
+        value, lacks = F.col(f.name).cast(f.dataType), F.lit(f"{what}: missing column {f.name} in ")
+        absent = value == F.expr(ABSENT[f.dataType])
+        return F.when(absent, F.raise_error(F.concat(lacks, "_metadata.file_path"))).otherwise(value).alias(f.name)
 
+    return df.select([present(f) for f in schema.fields])
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """Rename raw event columns to the clean names; values stay unchanged."""
-    return raw.select([F.col(c).alias(RENAMES.get(c, c)) for c in RAW_EVENT_SCHEMA.fieldNames()])
 
+def clean_events(raw: DataFrame, log: EventLog = AGENT_LOG) -> DataFrame:
+    """The events of any log under the clean column names; values stay unchanged.
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
+    Times without a zone are read as UTC.  Columns that the log lacks are null,
+    except the vendor connection: without one, each user counts as a connection.
+    """
+
+    def column(f: T.StructField) -> Column:
+        if f.name not in log.columns:
+            return F.lit("" if f.name == "provider_id" else None).cast(f.dataType)
+        value = F.col(log.columns[f.name])
+        if isinstance(raw.schema[log.columns[f.name]].dataType, T.TimestampNTZType):
+            value = F.convert_timezone(F.lit("UTC"), F.current_timezone(), value).cast(f.dataType)
+        return value
+
+    return raw.select([column(f).alias(f.name) for f in EVENT_SCHEMA.fields])
+
+
+def read_events(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
     """The event log at ``path`` under the declared schema, with clean column names."""
-    return clean_events(read_declared(spark, path, RAW_EVENT_SCHEMA, "agent events"))
+    return clean_events(read_declared(spark, path, RAW_EVENT_SCHEMA, "agent events", every_file))
 
 
 def read_clean_events(spark: SparkSession, path: str) -> DataFrame:
@@ -87,3 +111,8 @@ def read_segment_rules(spark: SparkSession, path: str) -> DataFrame:
 def read_result_rows(spark: SparkSession, path: str) -> DataFrame:
     """Rows a warehouse returned: a row number and one JSON object per row."""
     return read_declared(spark, path, RESULT_ROWS_SCHEMA, "result rows")
+
+
+def read_connection_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The log of connected vendors and replaced credentials."""
+    return read_declared(spark, path, CONNECTION_CHANGES_SCHEMA, "connection changes")

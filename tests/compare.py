@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["agent_events", "segment_rules", "daily_result_rows", "session_result_rows"]
+TABLES = ["agent_events", "segment_rules", "daily_result_rows", "session_result_rows", "connection_changes", "events"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

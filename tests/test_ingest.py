@@ -29,3 +29,23 @@ def test_schema_mismatch_fails(spark, scratch):
     df.withColumn("event_id", df.event_id.cast("string")).write.mode("overwrite").parquet(path)
     with pytest.raises(SchemaMismatch):
         read_events(spark, path)
+
+
+def test_one_file_without_a_column_fails_the_ingest(spark, scratch):
+    path = f"{scratch}/uneven_events"
+    df = raw(spark, HAND_ROWS)
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    ingest.ingest_events(spark, path, f"{scratch}/uneven_clean")
+    df.drop("initiator").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(Exception, match="initiator"):
+        ingest.ingest_events(spark, path, f"{scratch}/uneven_clean")
+
+
+def test_reading_starts_no_job_per_file(spark, scratch):
+    path = f"{scratch}/many_files"
+    raw(spark, HAND_ROWS).repartition(40).write.option("maxRecordsPerFile", 1).mode("overwrite").parquet(path)
+    spark.sparkContext.setJobGroup("many files", "reading a table of many files")
+    read_events(spark, path)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many files")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 1
