@@ -3,7 +3,7 @@
 A word goes when a phrase of ``width`` words around it also starts earlier, in a
 smaller document or further up in the same one.  White space does not matter.
 
-1. Documents are stored in blocks by id, so the first of two blocks is the earlier.
+1. Documents are dealt out to blocks by ranges of ids, so the first of two blocks is the earlier.
 2. Each block deals out the hashes of its phrases.  Where two blocks have a phrase
    in common, the later one is told; what repeats within a block it sees itself.
    This confirms the recurring phrases.
@@ -19,17 +19,16 @@ unlikely at any size.  Within a block, automata compare words, not phrases.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchlens.config import table_path
 from fetchlens.llm.packed import dealt, pack, unpack
-from fetchlens.llm.tables import stored, text_partitions
+from fetchlens.llm.tables import text_partitions
 from fetchlens.llm.text_arrays import NOT_SPACE, STEP, mix, ranges, run_starts, sequence_hashes, span_hashes, text_slices, words
 
 WIDTH = 20
@@ -44,16 +43,12 @@ def phrases(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarra
 
 
 def _dealt_phrases(parts: int, width: int):
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column(0).to_numpy()
-            for block in np.unique(blocks):
-                texts = batch.column(1).filter(pa.array(blocks == block))
-                own = np.unique(np.concatenate([np.empty(0, np.uint64), *(phrases(d, b, width)[4] for _, d, b in text_slices(texts))]))
-                rows = list(dealt((mix(own ^ STEP[7]) % np.uint64(parts)).astype(np.int32), own))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r for r, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int32()), pack([p[0] for _, p in rows])],
-                    names=["part", "block", "phrases"])
+    def deal(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        own = np.unique(np.concatenate(
+            [np.empty(0, np.uint64), *(phrases(data, bounds, width)[4] for _, data, bounds in text_slices(block["text"]))]))
+        rows = list(dealt((mix(own ^ STEP[7]) % np.uint64(parts)).astype(np.int32), own))
+        return pa.table({"part": pa.array([r for r, _ in rows], pa.int32()), "block": pa.array([key[0].as_py()] * len(rows), pa.int32()),
+                         "phrases": pack([p[0] for _, p in rows])})
 
     return deal
 
@@ -70,15 +65,47 @@ def _known_from_earlier(table: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array([b for b, _ in rows], pa.int32()), "phrases": pack([p[0] for _, p in rows])})
 
 
-def occurrences(ids: np.ndarray, at: np.ndarray, key: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the phrases that start at ``at`` occur in a stream of word ids, and which ``key`` each has."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+def stride(width: int) -> int:
+    """How many words make one letter of an automaton, so that a phrase is a short word to it."""
+    return max(n for n in range(1, 6) if width % n == 0)
+
+
+def spelled(letters: np.ndarray) -> list[str]:
+    """Each text of ``letters`` (one per row) with three characters a letter.
+
+    An automaton searches the branches of a node one by one.  With three characters
+    from three small alphabets, no node has many, and no match begins within a letter.
+    """
+    _, number = np.unique(letters, return_inverse=True)
+    number = number.reshape(letters.shape)
+    base = int(np.ceil((number.max(initial=0) + 1) ** (1 / 3))) + 1
+    digits = np.stack([number // base**2, number // base % base + base, number % base + 2 * base], axis=-1) + 1
+    return [row.astype("<u4").tobytes().decode("utf-32-le") for row in digits]
+
+
+def occurrences(letters: np.ndarray, at: np.ndarray, key: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the phrases that start at ``at`` occur in a text, in order, and which ``key`` each has.
+
+    ``letters`` has a number for each run of ``stride(width)`` words.  The text is read
+    once for each way to begin with such a run.
+    """
+    step = stride(width)
+    rows = -(-len(letters) // step)
+    texts = spelled(np.pad(letters, (0, rows * step - len(letters))).reshape(rows, step).T)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     key, one = np.unique(key, return_index=True)
-    for number, phrase in zip(key.tolist(), ids[at[one][:, None] + np.arange(width)].tolist()):
-        automaton.add_word(tuple(phrase), number)
+    size = 3 * width // step
+    for number, place in zip(key.tolist(), at[one].tolist()):
+        begin = place // step * 3
+        automaton.add_word(texts[place % step][begin : begin + size], number)
     automaton.make_automaton()
-    found = np.array(list(automaton.iter(tuple(ids.tolist()))), np.int64).reshape(-1, 2)
-    return found[:, 0] - width + 1, found[:, 1]
+    found = []
+    for begin, text in enumerate(texts):
+        ends = np.array(list(automaton.iter(text)), np.int64).reshape(-1, 2)
+        found.append(np.column_stack([begin + (ends[:, 0] + 1) // 3 * step - width, ends[:, 1]]))
+    every = np.concatenate(found)
+    every = every[np.argsort(every[:, 0])]
+    return every[:, 0], every[:, 1]
 
 
 def _without_repeats(width: int, shard_words: int):
@@ -95,25 +122,25 @@ def _without_repeats(width: int, shard_words: int):
             key = np.searchsorted(recurring, phrase)
             some = recurring[np.minimum(key, len(recurring) - 1)] == phrase if len(recurring) else np.zeros(len(phrase), bool)
             at, key = at[some], key[some]
-            # Word 0 stands between texts, so that no phrase is found across them.
-            ids = np.unique(span_hashes(data, starts, ends), return_inverse=True)[1] + 1
-            text = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
-            stream = np.zeros(len(ids) + len(bounds), np.int64)
-            stream[np.arange(len(ids)) + text] = ids
-            cut = np.zeros(len(stream) + 1, np.int64)
-            place = at + text[at]
-            for begin in range(0, len(stream), shard_words):
-                low, high = np.searchsorted(place, [begin, begin + shard_words])
+            # Letter 0 stands where a text ends, so that no phrase is found across two of them.
+            step = stride(width)
+            inner = run_starts(firsts, step)
+            letters = np.zeros(len(starts), np.int64)
+            letters[inner] = np.unique(sequence_hashes(span_hashes(data, starts, ends), step)[inner], return_inverse=True)[1] + 1
+            cut = np.zeros(len(starts) + 1, np.int64)
+            for begin in range(0, len(starts), shard_words):
+                low, high = np.searchsorted(at, [begin, begin + shard_words])
                 if low == high:
                     continue
-                found, number = occurrences(stream[begin : begin + shard_words + width - 1], place[low:high] - begin, key[low:high], width)
+                shard = letters[begin : begin + shard_words + width - step]
+                found, number = occurrences(shard, at[low:high] - begin, key[low:high], width)
                 again = np.ones(len(found), bool)
                 again[np.unique(number, return_index=True)[1]] = False
                 again |= met[number]
                 met[number] = True
                 np.add.at(cut, begin + found[again], 1)
                 np.add.at(cut, begin + found[again] + width, -1)
-            gone = (np.cumsum(cut) > 0)[np.arange(len(ids)) + text]
+            gone = np.cumsum(cut[:-1]) > 0
             for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
                 edges = np.flatnonzero(np.diff(gone[a:b], prepend=False, append=False)).tolist()
                 n_words.append(b - a)
@@ -141,8 +168,12 @@ def remove_repeated_phrases(docs: DataFrame, width: int = WIDTH, key: str = "doc
     """
     docs = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     n = text_partitions(docs, "text")
-    blocks = stored(docs.repartitionByRange(n, "id").select(F.spark_partition_id().alias("block"), "id", "text"), "blocks")
-    dealt_out = blocks.select("block", "text").mapInArrow(_dealt_phrases(n, width), "part int, block int, phrases binary")
+    # Spark's own sampler finds where to part the ids; from here on the borders are fixed.
+    least = docs.select("id").repartitionByRange(n, "id").groupBy(F.spark_partition_id()).agg(F.min("id").alias("id")).collect()
+    borders = np.sort([r.id for r in least])[1:]
+    block = F.pandas_udf(lambda ids: pd.Series(np.searchsorted(borders, ids, side="right")), "int")
+    blocks = docs.withColumn("block", block("id")).repartition(n, "block")
+    dealt_out = blocks.groupBy("block").applyInArrow(_dealt_phrases(n, width), "part int, block int, phrases binary")
     earlier = dealt_out.groupBy("part").applyInArrow(_known_from_earlier, "block int, phrases binary")
     done = (blocks.groupBy("block").cogroup(earlier.groupBy("block"))
             .applyInArrow(_without_repeats(width, shard_words), "id long, n_words long, removed array<struct<begin:long,end:long>>, kept string"))
