@@ -24,7 +24,7 @@ Numbers travel as packed arrays, a row per block of documents and range.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -250,13 +250,14 @@ def _without_repeats(block: pa.Table, spans: pa.Table) -> pa.Table:
             kept.append(b"".join(text[x:y].tobytes() for x, y in zip(edges[::2], edges[1::2])))
             lengths.append(b - a)
             removed.append([{"begin": x, "end": y} for x, y in merged])
+    others = {name: block[name] for name in block.column_names if name.startswith("keep_")}
     return pa.table({"id": block["id"], "n_bytes": pa.array(lengths, pa.int64()),
                      "removed": pa.array(removed, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
-                     "kept": pa.array(kept, pa.binary())})
+                     "kept": pa.array(kept, pa.binary())} | others)
 
 
-def remove_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_bytes``, the ``removed`` byte spans and the ``kept`` bytes of every text.
+def remove_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """``key``, ``n_bytes``, the ``removed`` byte spans, the ``kept`` bytes and the columns of ``keep`` of every text.
 
     ``key`` is a whole number and orders the documents.  Null texts count as empty,
     texts under ``span`` bytes never lose anything.  Rows that share a key are
@@ -265,12 +266,13 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text:
     """
     if span < 2 * TOKEN:
         raise ValueError(f"span must be {2 * TOKEN} bytes or more")
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), *[F.col(c).alias(f"keep_{c}") for c in keep])
+    others = [f for f in docs.schema.fields if f.name.startswith("keep_")]
     n = text_partitions(docs, "text")
     frequent, splitters = _sample(docs, span)
     cuts = np.linspace(0, len(splitters), RANGES_PER_BLOCK * n, endpoint=False).astype(int)[1:]
     at = splitters[cuts] if len(splitters) else splitters
-    blocks = (docs.select(F.coalesce("id", F.lit(-(1 << 63))).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    blocks = (docs.select(F.coalesce("id", F.lit(-(1 << 63))).alias("id"), F.coalesce("text", F.lit("")).alias("text"), *[f.name for f in others])
               .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")).repartition(n, "block"))
     tokens = blocks.groupBy("block").applyInArrow(_tokens_of_block(at, frequent, span), "range int, block int, tokens binary")
     repeated = tokens.groupBy("range").applyInArrow(_repeated_tokens, "block int, tokens binary")
@@ -278,8 +280,11 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text:
                .applyInArrow(_strings_of_block(at, frequent, span), STRINGS))
     spans = strings.groupBy("range").applyInArrow(_repeats_in_range(span), "block int, row binary, begin binary, end binary")
     done = (blocks.groupBy("block").cogroup(spans.groupBy("block"))
-            .applyInArrow(_without_repeats, "id long, n_bytes long, removed array<struct<begin:long,end:long>>, kept binary"))
-    return done.withColumn("id", F.nullif("id", F.lit(-(1 << 63)))).withColumnRenamed("id", key)
+            .applyInArrow(_without_repeats, ", ".join([
+                "id long, n_bytes long, removed array<struct<begin:long,end:long>>, kept binary",
+                *[f"`{f.name}` {f.dataType.simpleString()}" for f in others]])))
+    return done.select(F.nullif("id", F.lit(-(1 << 63))).alias(key), "n_bytes", "removed", "kept",
+                       *[F.col(f"keep_{c}").alias(c) for c in keep])
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ from fetchlens.llm.text_arrays import LOWER, NOT_SPACE, STEP, mix, ranges, run_s
 SHINGLE = 5
 SIMILAR = 80  # hundredths
 CHUNK_SETS = 2000
+SLICES_TOGETHER = 4  # slices of text whose lists a task deals out at a time
 #: The lists that a set adds to those it could miss, and how many of all its lists it may set aside.
 extra_lists = lambda n: np.maximum(1, n // 5)
 long_lists = lambda n: np.maximum(1, 4 * n // 25) - 1
@@ -88,21 +89,29 @@ def _named_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _inverted_lists(parts: int):
     """Deal out the first shingles of every set by shingle."""
 
+    def dealt_out(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        own, name, n = (np.concatenate(column) for column in zip(*found))
+        rows = list(dealt((mix(own ^ STEP[33]) % np.uint64(parts)).astype(np.int32), own, name, n))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r for r, _ in rows], pa.int32()), *(pack([p[i] for _, p in rows]) for i in range(3))],
+            names=["part", "shingle", "name", "n"])
+
     def inverted_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in batches:
-            for _, data, bounds in text_slices(batch.column(0), 4 << 20):
+            found = []
+            for _, data, bounds in text_slices(batch.column(0)):
                 values, firsts = shingle_sets(data, bounds)
                 names, n = set_names(values, firsts), np.diff(firsts)
                 new = np.array([k > 0 and x not in met and met.add(x) is None for k, x in zip(n.tolist(), names.tolist())], bool)
                 listed = np.where(new, n - -(-SIMILAR * n // 100) + extra_lists(n), 0)
                 at = np.arange(int(listed.sum())) + np.repeat(firsts[:-1] - np.cumsum(listed) + listed, listed)
-                own = values[at]
-                rows = list(dealt((mix(own ^ STEP[33]) % np.uint64(parts)).astype(np.int32), own, np.repeat(names, listed),
-                                  np.repeat(n, listed).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r for r, _ in rows], pa.int32()), *(pack([p[i] for _, p in rows]) for i in range(3))],
-                    names=["part", "shingle", "name", "n"])
+                found.append((values[at], np.repeat(names, listed), np.repeat(n, listed).astype(np.int32)))
+                if len(found) == SLICES_TOGETHER:
+                    yield dealt_out(found)
+                    found = []
+            if found:
+                yield dealt_out(found)
 
     return inverted_lists
 

@@ -8,6 +8,7 @@ at, can count for more than the two words alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,10 +125,11 @@ def fit(sample: Sample, epochs: int = 12, rate: float = 0.1, decay: float = 1e-4
     return FactorizationMachine(model.number, bias + sample.offset, weights, vectors)
 
 
-def toxicity_scores(docs: DataFrame, train_on: DataFrame, labels: DataFrame, keep_back, limit: int = TRAINING_TEXTS) -> DataFrame:
-    """``doc_id`` and ``score`` of ``docs``, by a model fitted on labelled texts of ``train_on``."""
+def toxicity_scores(docs: DataFrame, train_on: DataFrame, labels: DataFrame, keep_back, limit: int = TRAINING_TEXTS,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``score`` and the columns of ``keep`` of ``docs``, by a model fitted on labelled texts of ``train_on``."""
     model = fit(training_sample(train_on, labels, "toxic", keep_back, limit))
-    return score_texts(docs, model.log_odds)
+    return score_texts(docs, model.log_odds, keep=keep)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
