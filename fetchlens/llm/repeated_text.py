@@ -231,38 +231,44 @@ def _repeats_in_range(span: int):
     return repeats_in_range
 
 
-def _without_repeats(block: pa.Table, spans: pa.Table) -> pa.Table:
-    block = _in_order(block)
-    row, begin, end = (unpack(spans[c], np.int32) if spans.num_rows else np.empty(0, np.int32) for c in ("row", "begin", "end"))
-    order = np.lexsort((begin, row))
-    row, begin, end = row[order], begin[order].astype(np.int64), end[order].astype(np.int64)
-    lengths, removed, kept = [], [], []
-    for first, data, bounds in text_slices(block["text"]):
-        for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), first):
-            low, high = np.searchsorted(row, [i, i + 1])
-            merged = []
-            if high > low:
-                reach = np.maximum.accumulate(end[low:high])
-                new = np.concatenate([[True], begin[low + 1 : high] > reach[:-1]])
-                merged = list(zip(begin[low:high][new].tolist(), reach[np.append(new[1:], True)].tolist()))
-            edges = [0, *(x for span in merged for x in span), b - a]
-            text = data[a:b]
-            kept.append(b"".join(text[x:y].tobytes() for x, y in zip(edges[::2], edges[1::2])))
-            lengths.append(b - a)
-            removed.append([{"begin": x, "end": y} for x, y in merged])
-    others = {name: block[name] for name in block.column_names if name.startswith("keep_")}
-    return pa.table({"id": block["id"], "n_bytes": pa.array(lengths, pa.int64()),
-                     "removed": pa.array(removed, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
-                     "kept": pa.array(kept, pa.binary())} | others)
-
-
-def remove_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+def _without_repeats(whole_characters: bool):
+    def without_repeats(block: pa.Table, spans: pa.Table) -> pa.Table:
+        block = _in_order(block)
+        row, begin, end = (unpack(spans[c], np.int32) if spans.num_rows else np.empty(0, np.int32) for c in ("row", "begin", "end"))
+        order = np.lexsort((begin, row))
+        row, begin, end = row[order], begin[order].astype(np.int64), end[order].astype(np.int64)
+        lengths, removed, kept = [], [], []
+        for first, data, bounds in text_slices(block["text"]):
+            for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()), first):
+                low, high = np.searchsorted(row, [i, i + 1])
+                merged = []
+                if high > low:
+                    reach = np.maximum.accumulate(end[low:high])
+                    new = np.concatenate([[True], begin[low + 1 : high] > reach[:-1]])
+                    merged = list(zip(begin[low:high][new].tolist(), reach[np.append(new[1:], True)].tolist()))
+                edges = [0, *(x for span in merged for x in span), b - a]
+                text = data[a:b]
+                left = [text[x:y].tobytes() for x, y in zip(edges[::2], edges[1::2])]
+                # A cut can leave a part of a character at either of its sides.
+                kept.append(b"".join(x.decode("utf-8", "ignore").encode() for x in left) if whole_characters and merged else b"".join(left))
+                lengths.append(b - a)
+                removed.append([{"begin": x, "end": y} for x, y in merged])
+        others = {name: block[name] for name in block.column_names if name.startswith("keep_")}
+        return pa.table({"id": block["id"], "n_bytes": pa.array(lengths, pa.int64()),
+                         "removed": pa.array(removed, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
+                         "kept": pa.array(kept, pa.binary())} | others)
+
+    return without_repeats
+
+
+def remove_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text: str = "text", keep: Sequence[str] = (),
+                   whole_characters: bool = False) -> DataFrame:
     """``key``, ``n_bytes``, the ``removed`` byte spans, the ``kept`` bytes and the columns of ``keep`` of every text.
 
     ``key`` is a whole number and orders the documents.  Null texts count as empty,
     texts under ``span`` bytes never lose anything.  Rows that share a key are
     separate documents, in the order of their texts; a null key comes first.
-    The kept bytes may end within a character.
+    The kept bytes may end within a character, unless ``whole_characters`` drops what a cut leaves of one.
     """
     if span < 2 * TOKEN:
         raise ValueError(f"span must be {2 * TOKEN} bytes or more")
@@ -280,7 +286,7 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, key: str = "doc_id", text:
                .applyInArrow(_strings_of_block(at, frequent, span), STRINGS))
     spans = strings.groupBy("range").applyInArrow(_repeats_in_range(span), "block int, row binary, begin binary, end binary")
     done = (blocks.groupBy("block").cogroup(spans.groupBy("block"))
-            .applyInArrow(_without_repeats, ", ".join([
+            .applyInArrow(_without_repeats(whole_characters), ", ".join([
                 "id long, n_bytes long, removed array<struct<begin:long,end:long>>, kept binary",
                 *[f"`{f.name}` {f.dataType.simpleString()}" for f in others]])))
     return done.select(F.nullif("id", F.lit(-(1 << 63))).alias(key), "n_bytes", "removed", "kept",

@@ -39,7 +39,7 @@ from fetchlens.llm.text_arrays import LOWER, NOT_SPACE, STEP, mix, ranges, run_s
 SHINGLE = 5
 SIMILAR = 80  # hundredths
 CHUNK_SETS = 2000
-SLICES_TOGETHER = 4  # slices of text whose lists a task deals out at a time
+SLICES_TOGETHER = 16  # slices of text whose lists a task deals out at a time
 #: The lists that a set adds to those it could miss, and how many of all its lists it may set aside.
 extra_lists = lambda n: np.maximum(1, n // 5)
 long_lists = lambda n: np.maximum(1, 4 * n // 25) - 1

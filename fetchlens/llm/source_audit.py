@@ -31,6 +31,7 @@ LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 UNIT = 1_000_000_000
 TOP_TERMS = 50
+COUNTED_BYTES = 1 << 20  # texts whose terms a task counts together
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +39,7 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lang, source = (c.dictionary_encode() for c in batch.columns[:2])
         codes = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
-        for first, data, bounds in text_slices(batch.column(2)):
+        for first, data, bounds in text_slices(batch.column(2), COUNTED_BYTES):
             data = LOWER[data]
             starts, ends, firsts = words(data, bounds, LETTERS)
             _, place, term = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)

@@ -1,7 +1,7 @@
 """Whole texts as numpy arrays: bytes, words and rolling hashes of an Arrow batch.
 
 A worker receives documents in Arrow batches.  The functions here look at the
-text buffer of a batch directly, in slices of about a megabyte, so memory stays
+text buffer of a batch directly, in slices of a quarter of a megabyte, so memory stays
 bounded and no Python object is made per word.  A single longer document is one
 slice of its own.  Null texts count as empty.
 
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _rng = np.random.default_rng(20_240_607)
 _odd = lambda n: _rng.integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
