@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,20 +56,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return without(rest, repeated, "repeated-ids").unionByName(once.select(COLUMNS))
 
 
-def whole_characters(texts: pd.Series) -> pd.Series:
-    """Text of UTF-8 bytes; a character of which a cut left only a part goes."""
-    return texts.map(lambda data: None if data is None else bytes(data).decode("utf-8", "ignore"))
-
-
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that stood earlier; documents with nothing left go.
 
     Of a repeated row the first copy stays.  Null and empty texts lose nothing and stay.
     """
     marked = docs.withColumn("absent", F.col("text").isNull())
-    found = remove_repeats(marked, keep=["lang", "source", "n_chars", "absent"])
+    found = remove_repeats(marked, keep=["lang", "source", "n_chars", "absent"], whole_characters=True)
     cut = F.size("removed") > 0
-    left = found.withColumn("text", F.when(~F.col("absent"), F.pandas_udf(whole_characters, "string")("kept")))
+    left = found.withColumn("text", F.when(~F.col("absent"), F.col("kept").cast("string")))
     return (left.where(~cut | (F.trim("text") != ""))
             .withColumn("n_chars", F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(COLUMNS))
 
