@@ -10,28 +10,24 @@ the batch jobs over all events seen so far, whatever the batch sizes:
   recomputed.
 * ``counts``: exact outcome counts per daily group.  A batch changes a group
   only through the old and new winners of its touched threads, so the table
-  is updated by exact integer deltas; a group left without rows is deleted.
+  is updated by exact integer deltas.
 * ``threads_b`` / ``stats``: what the session job needs, and its statistics.
   Both only grow.  Each batch adds the final event of its threads among its
   own events, and then the statistics of the users it touches, computed anew;
-  a user's newest rows count, and one row without figures stands for none.
+  a user's newest rows count.
 
 State layout below ``state_dir``::
 
-    threads_a/                 partitioned by first_day, the load day of a
-                               thread's first event; a batch finds its
-                               threads from two narrow columns and reads and
-                               rewrites only the partitions it touches
-    v<seq>/counts              one version per committed batch
-    v<seq>/threads_b|stats     what a committed batch adds
-    v<seq>/staged_*            what a batch changes, written before any
-                               stored table is touched
-    _commits/<seq>-<day>       written last; a batch without it is redone
-
-Re-applying a committed batch changes nothing, and after a stop the run
-resumes from the first batch that was not committed.  Rewriting a thread
-partition replaces it from the staged copy, so even a stop in the middle
-of that step loses nothing.
+    v<seq>/threads_a/part=<day>   threads first seen on a load day, if the batch touches any of them
+    v<seq>/threads_a/part=replaced   the winners that the batch replaced
+    v<seq>/counts/part=<date>     groups of an attempt date, if the batch touches any of them
+    v<seq>/threads_b|stats        what the batch adds
+    _commits/<seq>-<day>          written last
+
+A batch writes only below its own folder, and readers take each part from the
+newest committed batch that has it.  So a batch that was stopped has changed
+nothing: the next run overwrites its folder, with whatever batch comes next.
+Re-applying a committed batch changes nothing either.
 """
 
 from __future__ import annotations
@@ -61,7 +57,9 @@ _columns = lambda names: ", ".join(f"{c} {_event_types.get(c, 'long')}" for c in
 THREAD_TABLE = _columns(THREAD_COLUMNS)
 COUNT_TABLE = _columns([*DAILY_KEYS, *COUNT_COLUMNS])
 STAT_TABLE = _columns(SESSION_KEYS) + ", " + ", ".join(
-    f"{c} {'long' if c.endswith('sessions') else 'double'}" for c in sessions.STAT_MEASURES) + ", batch int"
+    f"{c} {'long' if c.endswith('sessions') else 'double'}" for c in sessions.STAT_MEASURES)
+STORED_THREADS = THREAD_TABLE + ", first_day string, is_new boolean"
+REPLACED = "replaced"
 
 # --- storage helpers -----------------------------------------------------------------
 
@@ -72,12 +70,6 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    fs, p = _fs_path(spark, f"{path}/_SUCCESS")
-    return bool(fs.exists(p))
-
-
 def _match(df: DataFrame, keys_df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
     cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in keys])
@@ -102,6 +94,7 @@ class DailyState:
         self.dir = state_dir.rstrip("/")
         self.as_of = as_of
         self._commits: list[tuple[int, str, str]] | None = None
+        self._found: dict[str, dict[str, str]] = {}
 
     # commit log
 
@@ -133,22 +126,34 @@ class DailyState:
         if not fs.rename(temp, final) and not fs.exists(final):
             raise RuntimeError(f"could not commit batch {seq} ({day})")
         self._commits = sorted({*(self._commits or []), (seq, day, content)})
+        for name, parts in self._found.items():
+            parts.update(self._written_parts(seq, name))
 
     def _version(self, seq: int, name: str) -> str:
         return f"{self.dir}/v{seq:06d}/{name}"
 
-    def _added(self, name: str, schema: str, also: Sequence[int] = ()) -> DataFrame:
-        """What all committed batches, and those of ``also``, have added to a table that only grows."""
-        batches = [*(seq for seq, _, _ in self.commits()), *also]
-        if not batches:
+    def _added(self, name: str, schema: str) -> DataFrame:
+        """What all committed batches have added to a table that only grows."""
+        if not self.commits():
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*(self._version(seq, name) for seq in batches))
+        return self.spark.read.schema(schema).parquet(*(self._version(seq, name) for seq, _, _ in self.commits()))
+
+    def _written_parts(self, seq: int, name: str) -> dict[str, str]:
+        fs, p = _fs_path(self.spark, self._version(seq, name))
+        names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+        return {n.removeprefix("part="): f"{self._version(seq, name)}/{n}" for n in names if n.startswith("part=")}
 
-    def thread_table(self, name: str) -> DataFrame | None:
-        """A thread table as stored; ``None`` before its first batch."""
-        path = f"{self.dir}/{name}"
-        fs, p = _fs_path(self.spark, path)
-        return self.spark.read.parquet(path) if fs.exists(p) else None
+    def _parts(self, name: str) -> dict[str, str]:
+        """Where the newest committed copy of each part of a table lies; there is one part per day."""
+        if name not in self._found:
+            self._found[name] = {part: path for seq, _, _ in self.commits() for part, path in self._written_parts(seq, name).items()}
+        return self._found[name]
+
+    def _stored(self, name: str, schema: str, only: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its parts."""
+        parts = self._parts(name)
+        paths = [parts[p] for p in (sorted(parts) if only is None else only) if p in parts and p != REPLACED]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     # one batch
 
@@ -157,122 +162,86 @@ class DailyState:
         if any(s == seq for s, _, _ in self.commits()):
             return False
         tables = set(tables)
-        previous = self.commits()
-        prev_seq = previous[-1][0] if previous else None
         if "threads_a" in tables:
-            changes_a = self._merge_threads(seq, day, batch, "threads_a")
+            self._merge_threads(seq, day, batch)
             if "counts" in tables:
-                self._update_counts(seq, prev_seq, changes_a)
+                self._update_counts(seq)
         if "threads_b" in tables:
             self._update_sessions(seq, batch)
         self._commit(seq, day, content)
         return True
 
-    def _merge_threads(self, seq: int, day: str, batch: DataFrame, name: str) -> DataFrame:
-        """Choose new winners for the threads the batch touches and rewrite their partitions.
+    def _merge_threads(self, seq: int, day: str, batch: DataFrame) -> None:
+        """Choose new winners for the threads the batch touches, and write the parts that hold them.
 
-        One staged dataset, written before the stored table is touched, holds
-        every row of the touched partitions after the batch (``keep`` and
-        ``new``) and the winners they replace (``old``).  The partitions are
-        then replaced from it, and the old and new winners are returned as
-        the batch's changes.
+        A part goes by the load day of a thread's first event.  The parts to read are
+        found from two narrow columns; there are at most as many as load days.
         """
-        spark = self.spark
-        staged_path = self._version(seq, f"staged_{name}")
-        table = f"{self.dir}/{name}"
-
-        if not is_complete(spark, staged_path):
-            stored = self.thread_table(name)
-            kept = threads.known_events(batch).select(EVENT_FIELDS)
-            today = F.lit(day).cast("date")
-            if stored is None:
-                staged = threads.final_status(kept).withColumn("first_day", today).withColumn("_role", F.lit("new"))
-            else:
-                touched = kept.select("thread_id")
-                # Find the partitions of the touched threads from two narrow
-                # columns, then read whole rows only from those partitions.
-                # There is at most one partition per load day, so the list is small.
-                found = _semi(stored.select("thread_id", "first_day"), touched, ["thread_id"])
-                days = sorted({r.first_day for r in found.select("first_day").distinct().collect()}
-                              | {dt.date.fromisoformat(day)})
-                in_days = stored.where(F.col("first_day").isin(*days))
-                old = _semi(in_days, touched, ["thread_id"])
-                new = threads.final_status(old.select(EVENT_FIELDS).unionByName(kept))
-                first = old.select(F.col("thread_id").alias("_tid"), F.col("first_day").alias("_first"))
-                new = (
-                    new.join(first, new["thread_id"].eqNullSafe(first["_tid"]), "left")
-                    .withColumn("first_day", F.coalesce("_first", today))
-                    .drop("_tid", "_first")
-                )
-                keep = _anti(in_days, touched, ["thread_id"])
-                staged = (
-                    new.withColumn("_role", F.lit("new"))
-                    .unionByName(old.select(*THREAD_COLUMNS, "first_day").withColumn("_role", F.lit("old")))
-                    .unionByName(keep.select(*THREAD_COLUMNS, "first_day").withColumn("_role", F.lit("keep")))
-                )
-            staged.select(*THREAD_COLUMNS, "first_day", "_role").write.mode("overwrite").parquet(staged_path)
-
-        staged = spark.read.parquet(staged_path)
-        (
-            staged.where(F.col("_role") != "old")
-            .drop("_role")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("first_day")
-            .parquet(table)
-        )
-        return staged.where(F.col("_role") != "keep").select(
-            *THREAD_COLUMNS, "first_day", (F.col("_role") == "new").alias("_new")
-        )
-
-    def _update_counts(self, seq: int, prev_seq: int | None, changes: DataFrame) -> None:
-        """Add the exact count changes of the batch to the stored daily counts."""
-        sign = F.when(F.col("_new"), F.lit(1)).otherwise(F.lit(-1)).cast("long")
-        deltas = changes.groupBy(*DAILY_KEYS).agg(
+        kept = threads.known_events(batch).select(EVENT_FIELDS)
+        touched = kept.select("thread_id")
+        seen = self._stored("threads_a", STORED_THREADS)
+        days = [r.first_day for r in _semi(seen.select("thread_id", "first_day"), touched, ["thread_id"])
+                .select("first_day").distinct().collect()]
+        near = self._stored("threads_a", STORED_THREADS, {*days, day})
+        old = _semi(near, touched, ["thread_id"])
+        first = old.select(F.col("thread_id").alias("_tid"), F.col("first_day").alias("_first"))
+        new = threads.final_status(old.select(EVENT_FIELDS).unionByName(kept))
+        new = (new.join(first, new["thread_id"].eqNullSafe(first["_tid"]), "left")
+               .select(*THREAD_COLUMNS, F.coalesce("_first", F.lit(day)).alias("first_day"), F.lit(True).alias("is_new")))
+        rest = _anti(near, touched, ["thread_id"]).withColumn("is_new", F.lit(False))
+        (new.unionByName(rest).withColumn("part", F.col("first_day"))
+         .unionByName(old.withColumn("part", F.lit(REPLACED)))
+         .write.mode("overwrite").partitionBy("part").parquet(self._version(seq, "threads_a")))
+
+    def _update_counts(self, seq: int) -> None:
+        """Add the exact count changes of the batch to the stored counts of the dates it touches."""
+        written = self.spark.read.schema(STORED_THREADS + ", part string").parquet(self._version(seq, "threads_a"))
+        sign = F.when(F.col("part") == REPLACED, F.lit(-1)).otherwise(F.lit(1)).cast("long")
+        date = F.coalesce(F.col("attempt_date").cast("string"), F.lit("none"))
+        deltas = written.where((F.col("part") == REPLACED) | F.col("is_new")).groupBy(*DAILY_KEYS).agg(
             F.sum(F.when(F.col("thread_id").isNotNull(), sign).otherwise(0)).alias("attempts"),
             F.sum(sign).alias("rows"),
             *[F.sum(F.when(F.col("status").isin(*s), sign).otherwise(0)).alias(n) for n, s in OUTCOMES.items()],
         )
-        if prev_seq is not None:
-            deltas = self.spark.read.parquet(self._version(prev_seq, "counts")).unionByName(deltas)
-        counts = (
-            deltas.groupBy(*DAILY_KEYS)
-            .agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
-            .where(F.col("rows") > 0)
-        )
-        counts.write.mode("overwrite").parquet(self._version(seq, "counts"))
+        dates = [r.part for r in deltas.select(date.alias("part")).distinct().collect()]
+        # Groups left without rows stay as zeros, so that a date's newest part tells that they are gone.
+        (self._stored("counts", COUNT_TABLE, dates).unionByName(deltas)
+         .groupBy(*DAILY_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
+         .withColumn("part", date).write.mode("overwrite").partitionBy("part").parquet(self._version(seq, "counts")))
 
     def _update_sessions(self, seq: int, batch: DataFrame) -> None:
-        """Add the batch's own final events, then the statistics of every user whose threads it touches."""
+        """Add the batch's own final events, then the statistics of every user whose threads it touches.
+
+        A thread may pass from one user to another, so all who ever had a touched thread are touched.
+        """
         threads.final_status(batch, require_user=True).write.mode("overwrite").parquet(self._version(seq, "threads_b"))
-        own = self.spark.read.schema(THREAD_TABLE).parquet(self._version(seq, "threads_b"))
-        seen = self._added("threads_b", THREAD_TABLE, also=[seq])
-
-        # A thread may have passed from one user to another, so both are touched,
-        # and a user's threads are chosen from all that is known of them.
-        users = _semi(seen, own, ["thread_id"]).select("user_id").distinct()
-        current = threads.final_status(_semi(seen, _semi(seen, users, ["user_id"]), ["thread_id"]).select(EVENT_FIELDS))
-        activity = sessions.interval_activity(_semi(current, users, ["user_id"]))
+        own = self.spark.read.schema(THREAD_TABLE).parquet(self._version(seq, "threads_b")).withColumn("_own", F.lit(True))
+        seen = self._added("threads_b", THREAD_TABLE).withColumn("_own", F.lit(False)).unionByName(own)
+        by_thread = Window.partitionBy("thread_id")
+        ranked = seen.withColumns({"_rank": F.row_number().over(by_thread.orderBy(*threads.winner_order())),
+                                   "_touched": F.max("_own").over(by_thread)})
+        users = ranked.where("_touched").select("user_id").distinct()
+        activity = sessions.interval_activity(ranked.where("_rank = 1").join(users, "user_id", "left_semi"))
         stats = sessions.session_stats(sessions.valid_sessions(activity, self.as_of))
-        (users.join(stats, "user_id", "left").select(*SESSION_KEYS, *sessions.STAT_MEASURES, F.lit(seq).alias("batch"))
-         .write.mode("overwrite").parquet(self._version(seq, "stats")))
+        # One row without figures per user, for those who have no sessions left.
+        (stats.unionByName(users, allowMissingColumns=True).write.mode("overwrite").parquet(self._version(seq, "stats")))
 
     # results
 
-    def thread_status(self, name: str = "threads_a") -> DataFrame:
-        stored = self.thread_table(name)
-        return self.spark.createDataFrame([], THREAD_TABLE) if stored is None else stored.select(THREAD_COLUMNS)
+    def thread_status(self) -> DataFrame:
+        return self._stored("threads_a", STORED_THREADS).select(THREAD_COLUMNS)
 
     def outcome_rates(self) -> DataFrame:
-        done = self.commits()
-        counts = (self.spark.read.schema(COUNT_TABLE).parquet(self._version(done[-1][0], "counts")) if done
-                  else self.spark.createDataFrame([], COUNT_TABLE))
-        return outcomes.rates_from_counts(counts)
+        return outcomes.rates_from_counts(self._stored("counts", COUNT_TABLE).where("rows > 0"))
 
     def session_stats(self) -> DataFrame:
+        if not self.commits():
+            return self.spark.createDataFrame([], STAT_TABLE)
+        batch = F.regexp_extract("_metadata.file_path", r"/v(\d+)/stats/[^/]*$", 1).cast("int")
         newest = F.max("batch").over(Window.partitionBy("user_id"))
         return (
             self._added("stats", STAT_TABLE)
+            .withColumn("batch", batch)
             .withColumn("_newest", newest)
             .where((F.col("batch") == F.col("_newest")) & F.col("sessions").isNotNull())
             .select(*SESSION_KEYS, *sessions.STAT_MEASURES)
@@ -325,21 +294,25 @@ def run_daily_batches(
     return state
 
 
-def _replay(spark: SparkSession, tables_dir: str, name: str, tables: Sequence[str]) -> DailyState:
+def _replay(spark: SparkSession, tables_dir: str, name: str, tables: Sequence[str], state_dir: str | None) -> DailyState:
     events = read_events(spark, table_path(tables_dir, "agent_events"))
-    return run_daily_batches(spark, events, run_dir(spark, name), tables)
+    return run_daily_batches(spark, events, state_dir or run_dir(spark, name), tables)
+
 
+def thread_status_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bring a stored thread-status table up to date, one batch per load day, and return it.
 
-def thread_status_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay all daily batches into a stored thread-status table and return it."""
-    return _replay(spark, tables_dir, "thread_status_merge", ["threads_a"]).thread_status()
+    With a ``state_dir`` the run continues where an earlier one ended or was stopped;
+    without, it begins anew.  The same holds for the other stored tables.
+    """
+    return _replay(spark, tables_dir, "thread_status_merge", ["threads_a"], state_dir).thread_status()
 
 
-def daily_outcome_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay all daily batches into a stored daily outcome table and return it."""
-    return _replay(spark, tables_dir, "daily_outcome_upsert", OUTCOME_TABLES).outcome_rates()
+def daily_outcome_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bring a stored daily outcome table up to date, one batch per load day, and return it."""
+    return _replay(spark, tables_dir, "daily_outcome_upsert", OUTCOME_TABLES, state_dir).outcome_rates()
 
 
-def incremental_session_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay all daily batches into stored session statistics and return them."""
-    return _replay(spark, tables_dir, "incremental_session_stats", SESSION_TABLES).session_stats()
+def incremental_session_stats(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Bring stored session statistics up to date, one batch per load day, and return them."""
+    return _replay(spark, tables_dir, "incremental_session_stats", SESSION_TABLES, state_dir).session_stats()
