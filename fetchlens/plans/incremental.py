@@ -34,6 +34,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -60,6 +61,7 @@ STAT_TABLE = _columns(SESSION_KEYS) + ", " + ", ".join(
     f"{c} {'long' if c.endswith('sessions') else 'double'}" for c in sessions.STAT_MEASURES)
 STORED_THREADS = THREAD_TABLE + ", first_day string, is_new boolean"
 REPLACED = "replaced"
+BATCHES_TOGETHER = 8
 
 # --- storage helpers -----------------------------------------------------------------
 
@@ -132,11 +134,12 @@ class DailyState:
     def _version(self, seq: int, name: str) -> str:
         return f"{self.dir}/v{seq:06d}/{name}"
 
-    def _added(self, name: str, schema: str) -> DataFrame:
-        """What all committed batches have added to a table that only grows."""
-        if not self.commits():
+    def _added(self, name: str, schema: str, also: Sequence[int] = ()) -> DataFrame:
+        """What all committed batches, and those of ``also``, have added to a table that only grows."""
+        batches = [*(seq for seq, _, _ in self.commits()), *also]
+        if not batches:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*(self._version(seq, name) for seq, _, _ in self.commits()))
+        return self.spark.read.schema(schema).parquet(*(self._version(seq, name) for seq in batches))
 
     def _written_parts(self, seq: int, name: str) -> dict[str, str]:
         fs, p = _fs_path(self.spark, self._version(seq, name))
@@ -161,15 +164,20 @@ class DailyState:
         """Apply one batch of events; returns False when it was already committed."""
         if any(s == seq for s, _, _ in self.commits()):
             return False
+        self.apply_in_order([(seq, day, batch, content)], tables)
+        return True
+
+    def apply_in_order(self, batches: Sequence[tuple[int, str, DataFrame, str]], tables: Iterable[str]) -> None:
+        """Apply batches that are not committed yet, given as (sequence number, day, events, content), and commit one by one."""
         tables = set(tables)
-        if "threads_a" in tables:
-            self._merge_threads(seq, day, batch)
-            if "counts" in tables:
-                self._update_counts(seq)
         if "threads_b" in tables:
-            self._update_sessions(seq, batch)
-        self._commit(seq, day, content)
-        return True
+            self._update_sessions({seq: batch for seq, _, batch, _ in batches})
+        for seq, day, batch, content in batches:
+            if "threads_a" in tables:
+                self._merge_threads(seq, day, batch)
+                if "counts" in tables:
+                    self._update_counts(seq)
+            self._commit(seq, day, content)
 
     def _merge_threads(self, seq: int, day: str, batch: DataFrame) -> None:
         """Choose new winners for the threads the batch touches, and write the parts that hold them.
@@ -209,14 +217,23 @@ class DailyState:
          .groupBy(*DAILY_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in COUNT_COLUMNS])
          .withColumn("part", date).write.mode("overwrite").partitionBy("part").parquet(self._version(seq, "counts")))
 
-    def _update_sessions(self, seq: int, batch: DataFrame) -> None:
-        """Add the batch's own final events, then the statistics of every user whose threads it touches.
+    def _update_sessions(self, batches: dict[int, DataFrame]) -> None:
+        """Add each batch's own final events, then the statistics of every user whose threads it touches.
 
-        A thread may pass from one user to another, so all who ever had a touched thread are touched.
+        The statistics after a batch rest on the final events of all batches up to it, not on
+        earlier statistics.  So the jobs of several batches, mostly small ones, run side by side.
         """
+        with ThreadPoolExecutor(BATCHES_TOGETHER) as pool:
+            list(pool.map(self._add_threads, batches, batches.values()))
+            list(pool.map(lambda seq: self._add_stats(seq, [s for s in batches if s < seq]), batches))
+
+    def _add_threads(self, seq: int, batch: DataFrame) -> None:
         threads.final_status(batch, require_user=True).write.mode("overwrite").parquet(self._version(seq, "threads_b"))
+
+    def _add_stats(self, seq: int, before: Sequence[int]) -> None:
+        """A thread may pass from one user to another, so all who ever had a touched thread are touched."""
         own = self.spark.read.schema(THREAD_TABLE).parquet(self._version(seq, "threads_b")).withColumn("_own", F.lit(True))
-        seen = self._added("threads_b", THREAD_TABLE).withColumn("_own", F.lit(False)).unionByName(own)
+        seen = self._added("threads_b", THREAD_TABLE, before).withColumn("_own", F.lit(False)).unionByName(own)
         by_thread = Window.partitionBy("thread_id")
         ranked = seen.withColumns({"_rank": F.row_number().over(by_thread.orderBy(*threads.winner_order())),
                                    "_touched": F.max("_own").over(by_thread)})
@@ -224,7 +241,7 @@ class DailyState:
         activity = sessions.interval_activity(ranked.where("_rank = 1").join(users, "user_id", "left_semi"))
         stats = sessions.session_stats(sessions.valid_sessions(activity, self.as_of))
         # One row without figures per user, for those who have no sessions left.
-        (stats.unionByName(users, allowMissingColumns=True).write.mode("overwrite").parquet(self._version(seq, "stats")))
+        stats.unionByName(users, allowMissingColumns=True).write.mode("overwrite").parquet(self._version(seq, "stats"))
 
     # results
 
@@ -283,14 +300,10 @@ def run_daily_batches(
     state = DailyState(spark, state_dir, **state_args)
     done = {(day, content) for _, day, content in state.commits()}
     seq = max((s for s, _, _ in state.commits()), default=-1)
-    applied = 0
-    for day, content in load_days(events):
-        if (day.isoformat(), content) in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        applied += 1
-        state.apply(seq + applied, day.isoformat(), day_batch(events, day), tables, content)
+    new = [(day, content) for day, content in load_days(events) if (day.isoformat(), content) not in done][:stop_after]
+    batches = [(seq + i, day.isoformat(), day_batch(events, day), content) for i, (day, content) in enumerate(new, 1)]
+    for first in range(0, len(batches), BATCHES_TOGETHER):
+        state.apply_in_order(batches[first : first + BATCHES_TOGETHER], tables)
     return state
 
 
