@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fetchlens.config import run_dir
 from fetchlens.functions.arith import rate
 from fetchlens.schema import DAILY_KEYS, DONE, OUTCOME_COUNT_NAMES, OUTCOMES
 
@@ -91,11 +92,25 @@ def rank_outcomes(daily: DataFrame, limit: int) -> DataFrame:
 def top_k(df: DataFrame, order: list, limit: int) -> DataFrame:
     """The first ``limit`` rows of ``df`` under a total ``order``, numbered from 1 as ``rank``.
 
-    Catalyst plans the sort and limit as one top-k operator that keeps at
-    most ``limit`` rows per task; only those rows reach the final numbering.
+    Rows are sorted by range, so that each partition follows the one before it,
+    and stored with their place in it.  A row's rank is its place plus the number
+    of rows in earlier partitions; the driver sees one number per partition.  So
+    no task holds more than its range, however high the limit is.
     """
     if limit < 0:
         raise ValueError("limit must not be negative")
-    cols = df.columns
-    top = df.orderBy(*order).limit(limit)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long")).select("rank", *cols)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, "ranked")
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        F.spark_partition_id().alias("_range"), place.alias("_place"), *df.columns)
+    placed.write.parquet(path)
+    placed = spark.read.schema(placed.schema).parquet(path)
+
+    before, offsets = 0, []
+    for number, rows in sorted(placed.groupBy("_range").agg(F.max("_place")).collect()):
+        if before < limit:
+            offsets.append((number, before))
+        before += rows
+    starts = spark.createDataFrame(offsets, "_range int, _before long")
+    rank = F.col("_before") + F.col("_place")
+    return placed.join(F.broadcast(starts), "_range").where(rank <= limit).select(rank.alias("rank"), *df.columns)

@@ -48,3 +48,15 @@ def test_exact_counts_and_top_k(spark):
     assert exact == {"acc1": (1, 1, 0), "acc2": (1, 0, 1), None: (1, 0, 1)}
     top = outcomes.rank_outcomes(outcomes.outcome_rates(t), 2).collect()
     assert [(r.rank, r.account_id) for r in top] == [(1, "acc1"), (2, None)]
+
+
+def test_ranks_over_many_partitions_without_a_window(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.range(5000).select(F.pmod(F.hash("id"), F.lit(40)).alias("score"), "id").repartition(16)
+    order = [F.col("score").desc(), F.col("id").asc()]
+    expected = sorted(((r.score, r.id) for r in rows.collect()), key=lambda r: (-r[0], r[1]))
+    for limit in (0, 1, 1234, 9999):
+        found = outcomes.top_k(rows, order, limit)
+        assert "Window" not in found._jdf.queryExecution().toString()
+        assert sorted(map(tuple, found.collect())) == [(i, *r) for i, r in enumerate(expected[:limit], 1)]
