@@ -40,7 +40,7 @@ SPAN = 100
 TOKEN = 32
 SAMPLED_DOCUMENTS = 2000
 FLAGS = 1 << 16
-RANGES_PER_BLOCK = 4  # keeps the sort of a range small
+RANGES_PER_BLOCK = 16  # keeps the sort of a range small
 
 
 def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -151,7 +151,7 @@ def _strings_of_block(ranges_at: np.ndarray, frequent: np.ndarray, span: int):
         wanted = np.sort(unpack(repeated["tokens"], np.uint64)) if repeated.num_rows else np.empty(0, np.uint64)
         block, number = _in_order(block), key[0].as_py()
         ids = block["id"].to_numpy()
-        met, rows = set(), []
+        met, rows, texts = set(), [], []
         for first, data, bounds in text_slices(block["text"]) if len(wanted) else ():
             if len(data) < span:
                 continue
@@ -166,14 +166,17 @@ def _strings_of_block(ranges_at: np.ndarray, frequent: np.ndarray, span: int):
             names = span_hashes(data, start, start + size + span - 1)
             known = np.fromiter((n in met or met.add(n) is not None for n in names.tolist()), bool, len(names))
             # A run that stood before in this block repeats as a whole; only its place is passed on.
+            length = np.where(known, 0, size + span - 1)
             rows.append((np.where(known, number, np.searchsorted(ranges_at, token, side="right")), ids[first + text],
                          (first + text).astype(np.int32), (start - bounds[text]).astype(np.int32),
-                         np.where(known, -size, size).astype(np.int32), data, start))
+                         np.where(known, -size, size).astype(np.int32), length))
+            texts.append(data[ranges(start, length)])
         out = {name: [] for name in ("range", "id", "row", "start", "size", "text")}
-        for bucket, doc, row, place, size, data, start in rows:
-            for b, (doc, row, place, size, start) in dealt(bucket, doc, row, place, size, start):
-                length = np.where(size > 0, size + span - 1, 0)
-                for name, value in zip(out, (b, doc, row, place, size, data[ranges(start, length)])):
+        if rows:
+            *columns, length = (np.concatenate(column) for column in zip(*rows))
+            text = np.concatenate(texts)
+            for b, (doc, row, place, size, length, at) in dealt(*columns, length, np.cumsum(length) - length):
+                for name, value in zip(out, (b, doc, row, place, size, text[ranges(at, length)])):
                     out[name].append(value)
         return pa.table({"range": pa.array(out["range"], pa.int32()), "block": pa.array([number] * len(out["range"]), pa.int32())}
                         | {name: pack(out[name]) for name in ("id", "row", "start", "size", "text")})
