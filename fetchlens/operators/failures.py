@@ -1,10 +1,11 @@
-"""Fetches that brought no data: how long they went on, and the messages behind them."""
+"""Fetches that brought no data: how long they went on, the messages behind them, and whether trying again helps."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fetchlens.functions.arith import MICROS_PER_DAY, MICROS_PER_HOUR
 from fetchlens.operators.sessions import PAIR, timed
 from fetchlens.operators.stretches import between_marks, inside
 from fetchlens.operators.threads import final_status
@@ -57,3 +58,42 @@ def failure_reasons(events: DataFrame) -> DataFrame:
         .groupBy("provider_name", "status", "reason")
         .agg(F.count("*").alias("attempts"), F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"))
     )
+
+
+def retry_outcomes(threads: DataFrame) -> DataFrame:
+    """After each kind of miss and each waiting time: how many there were, and how many the next attempt ``recovered``.
+
+    The next attempt is the connection's following one, whatever its outcome;
+    a miss without one has neither ``next_initiator`` nor ``wait_hours``.
+
+    Attempts are put in order within a connection's day and counted there.
+    Only the last one of a day looks for its successor among the first ones of
+    later days, so no task sorts all attempts of a busy connection.
+    """
+    done = F.coalesce(F.col("status") == DONE, F.lit(False))
+    attempt = F.struct("ts", "event_id", "initiator", done.alias("done"))
+    points = timed(threads.where(F.col("thread_id").isNotNull())).select(
+        *PAIR, F.floor(F.col("ts") / MICROS_PER_DAY).alias("day"), "status", attempt.alias("this"))
+    in_day = Window.partitionBy(*PAIR, "day").orderBy("this.ts", "this.event_id")
+
+    def wait(since: str):
+        return F.floor((F.col("next.ts") - F.col(since)) / MICROS_PER_HOUR).cast("long")
+
+    by_day = (
+        points.withColumn("next", F.lead("this").over(in_day))
+        .groupBy(*PAIR, "day", "status", F.col("next.initiator").alias("next_initiator"),
+                 wait("this.ts").alias("wait_hours"), F.col("next.done").alias("recovers"))
+        .agg(F.count_if(~F.col("this.done")).alias("n"), F.min("this").alias("first"))
+    )
+    later = Window.partitionBy(*PAIR).orderBy(-F.col("day")).rangeBetween(Window.unboundedPreceding, -1)
+    last = F.col("wait_hours").isNull()
+    return (
+        by_day.withColumn("next", F.min("first").over(later))
+        .where(F.col("n") > 0)
+        .select("status", "n",
+                F.when(last, F.col("next.initiator")).otherwise(F.col("next_initiator")).alias("next_initiator"),
+                F.when(last, wait("first.ts")).otherwise(F.col("wait_hours")).alias("wait_hours"),
+                F.when(last, F.col("next.done")).otherwise(F.col("recovers")).alias("recovers"))
+        .groupBy("status", "next_initiator", "wait_hours")
+        .agg(F.sum("n").alias("misses"), F.sum(F.when(F.col("recovers"), F.col("n")).otherwise(0)).alias("recovered"))
+    )

@@ -313,6 +313,15 @@ def _rate_field(name: str) -> str:
     return (f"CAST(regexp_replace(trim({_field(name)}), '^np\\.float64\\(\\s*(.*?)\\s*\\)$', '\\1') AS DOUBLE)")
 
 
+WAREHOUSE_DAILY_OUTCOMES = f"""
+SELECT row_id, {_field('account_id')} AS account_id, {_field('provider_name')} AS provider_name,
+  CAST({_field('attempt_date')} AS DATE) AS attempt_date, {_field('initiator')} AS initiator,
+  CAST({_field('ATTEMPTS')} AS BIGINT) AS attempts, {_rate_field('LOGIN_REQUESTED')} AS login_requested,
+  {_rate_field('SUCCESS')} AS success, {_rate_field('CAPTCHA')} AS captcha,
+  {_rate_field('FETCH_FAILED')} AS fetch_failed, {_rate_field('AGENT_BLOCKED')} AS agent_blocked
+FROM daily_result_rows
+"""
+
 PARSED_DAILY_ROWS = f"""
 SELECT row_id, {_field('account_id')} AS aid, {_field('provider_name')} AS pn,
   CAST({_field('attempt_date')} AS DATE) AS dt, {_field('initiator')} AS ini,

@@ -12,11 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchlens.config import run_dir, table_path
-from fetchlens.operators import failures, forecast, repair, restatements, session_life, sessions, threads
+from fetchlens.operators import (
+    concurrency,
+    failures,
+    forecast,
+    reconcile,
+    repair,
+    restatements,
+    retention,
+    session_life,
+    sessions,
+    threads,
+    vendors,
+)
 from fetchlens.plans import batch
 from fetchlens.plans.ingest import deduplicated_events
 from fetchlens.schema import AGENT_LOG, EVENT_COLUMNS, EventLog
-from fetchlens.sources.events import clean_events, read_connection_changes
+from fetchlens.sources.events import clean_events, read_connection_changes, read_result_rows
+from fetchlens.sources.result_rows import daily_outcomes
 
 # The log of a shop: an error breaks a user's session as a login prompt does, a purchase shows that it works.
 SHOP_LOG = EventLog(
@@ -33,6 +46,9 @@ FORECAST_FROM = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
 FORECAST_DAYS = 7
 LESSONS = 4
 
+# The stored event log begins here; what happened to older connections at first is unknown.
+LOG_BEGINS = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+
 
 def log_session_stats(raw: DataFrame, log: EventLog, as_of: str) -> DataFrame:
     """Session statistics of any event log, by the session keys that it has."""
@@ -105,3 +121,36 @@ def login_prompt_forecast(spark: SparkSession, tables_dir: str, now: dt.datetime
     path = run_dir(spark, "login_prompt_forecast")
     history.write.parquet(path)
     return forecast.prompt_risk(spark.read.schema(history.schema).parquet(path))
+
+
+def warehouse_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences between the daily rows that the warehouse returned and those computed from the events."""
+    warehouse = daily_outcomes(read_result_rows(spark, table_path(tables_dir, "daily_result_rows")))
+    return reconcile.daily_differences(warehouse, batch.daily_outcome_rates(spark, tables_dir))
+
+
+def vendor_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor connection, the runs of days on which unusually many users got no data."""
+    return vendors.incidents(batch.user_thread_final_status(spark, tables_dir))
+
+
+def success_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and vendor name, its part in the change of the success rate."""
+    return vendors.success_drivers(batch.thread_final_status(spark, tables_dir))
+
+
+def connection_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of connecting, how many connections deliver data in each later week."""
+    changes = read_connection_changes(spark, table_path(tables_dir, "connection_changes"))
+    as_of = dt.datetime.fromisoformat(batch.REPORT_AS_OF)
+    return retention.connection_retention(batch.user_thread_final_status(spark, tables_dir), changes, LOG_BEGINS, as_of)
+
+
+def retry_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After each kind of unsuccessful fetch and each waiting time, how often the next attempt succeeds."""
+    return failures.retry_outcomes(batch.user_thread_final_status(spark, tables_dir))
+
+
+def agent_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, how many browser agents ran at the same time and for how long."""
+    return concurrency.hourly_concurrency(batch.events(spark, tables_dir))

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from fetchlens.operators import failures, repair, restatements, session_life, sessions, threads
+from fetchlens.operators import concurrency, failures, reconcile, repair, restatements, retention, session_life, threads, vendors
 from fetchlens.plans import reports, reports_sql as X
 from fetchlens.schema import AGENT_LOG, CONNECTION_CHANGES_SCHEMA
 from fixtures import AS_OF, HAND_ROWS, at, events
@@ -19,6 +19,12 @@ JOBS = [
     (reports.fetch_outages, X.FETCH_OUTAGES),
     (reports.login_survival, X.LOGIN_SURVIVAL),
     (reports.failure_reasons, X.FAILURE_REASONS),
+    (reports.warehouse_reconciliation, X.WAREHOUSE_RECONCILIATION),
+    (reports.vendor_incidents, X.VENDOR_INCIDENTS),
+    (reports.success_change_drivers, X.SUCCESS_CHANGE_DRIVERS),
+    (reports.connection_retention, X.CONNECTION_RETENTION),
+    (reports.retry_outcomes, X.RETRY_OUTCOMES),
+    (reports.agent_concurrency, X.AGENT_CONCURRENCY),
 ]
 
 
@@ -164,3 +170,90 @@ def test_forecast_without_a_past(spark):
     winners = threads.final_status(events(spark, HAND_ROWS), require_user=True)
     risks = forecast.prompt_risk(forecast.connection_history(winners, now, 7, 2)).collect()
     assert sorted(tuple(r) for r in risks) == [("u1", "p1", 0.5), ("u2", "p1", 0.5)]
+
+
+def test_every_difference_with_the_warehouse_is_listed(spark):
+    day = dt.date(2024, 1, 30)
+    row = lambda account, attempts, success, captcha=0.0: (account, None, day, "user", attempts, 0.0, success, captcha, 0.0, 0.0)
+    schema = ("account_id string, provider_name string, attempt_date date, initiator string, attempts long, "
+              "login_requested double, success double, captcha double, fetch_failed double, agent_blocked double")
+    computed = spark.createDataFrame([row("same", 2, 50.0), row("unlike", 2, 50.0), row("new", 1, 0.0), row(None, 3, None)], schema)
+    warehouse = spark.createDataFrame(
+        [(1, *row("same", 2, 50.0)), (2, *row("same", 2, 50.0)), (3, *row("unlike", 3, 50.0, 1.0)), (4, *row("old", 1, 0.0)),
+         (5, *row(None, 3, 0.0)), (6, *row("unlike", 2, 50.0))], "row_id long, " + schema)
+    got = {(r.account_id, r.row_id): tuple(r)[5:] for r in reconcile.daily_differences(warehouse, computed).collect()}
+    assert got == {
+        ("unlike", 3): ("both", "attempts,captcha", 3, 2, 50.0, 50.0),
+        ("old", 4): ("warehouse", None, 1, None, 0.0, None),
+        ("new", None): ("events", None, None, 1, None, 0.0),
+        (None, 5): ("both", "success", 3, 3, 0.0, None),
+    }
+
+
+def test_an_incident_needs_more_than_the_usual_failures(spark):
+    first = dt.date(2024, 1, 1)
+    failed = [0] * 10 + [9, 10, 0, 10]
+    rows = [(d * 100 + u, f"u{u}", "p", f"{d}-{u}", "task_failed" if u < n else "task_completed", at("08:00:00", first + dt.timedelta(d)))
+            for d, n in enumerate(failed) for u in range(10)]
+    # A second attempt that succeeds: the user was served that day.
+    rows.append((9999, "u0", "p", "again", "task_completed", at("09:00:00", first + dt.timedelta(10))))
+    got = [tuple(r) for r in vendors.incidents(threads.final_status(events(spark, rows))).orderBy("first_day").collect()]
+    day = lambda n: first + dt.timedelta(n)
+    assert got == [("p", day(10), day(11), 20, 18, 1 / 102), ("p", day(13), day(13), 10, 10, 19 / 132)]
+
+
+def test_a_tie_with_three_standard_errors_is_no_incident(spark):
+    # Without history the usual share is 1/2; all 9 of 9 users failing is then exactly 3 standard errors above it.
+    def found(users):
+        rows = [(u, f"u{u}", "p", f"t{u}", None, at("08:00:00")) for u in range(users)]
+        return vendors.incidents(threads.final_status(events(spark, rows))).count()
+    assert (found(9), found(10)) == (0, 1)
+
+
+def test_drivers_add_up_to_the_change(spark):
+    def week(start, monday, attempts):
+        return [(start + i, "u", "p", f"t{start + i}", status, at("08:00:00", monday), "a", name)
+                for i, (name, status) in enumerate(attempts)]
+    good, bad = "task_completed", "task_failed"
+    rows = (week(0, dt.date(2024, 1, 1), [("a", good), ("a", bad), (None, good), ("gone", bad)])
+            + week(10, dt.date(2024, 1, 14), [("a", good), ("a", good), (None, good), ("new", good)])
+            + week(20, dt.date(2024, 1, 22), [("a", bad)]))
+    got = vendors.success_drivers(threads.final_status(events(spark, rows))).collect()
+    # The third week has no attempts in the week before it.
+    assert {r.week_start for r in got} == {dt.date(2024, 1, 8)}
+    assert {r.provider_name: tuple(r)[2:] for r in got} == {
+        "a": (2, 2, 25.0, 0.0), None: (1, 1, 0.0, 0.0), "gone": (0, 1, 0.0, 18.75), "new": (1, 0, 0.0, 6.25)}
+    assert sum(r.rate_effect + r.mix_effect for r in got) == 50.0
+
+
+def test_retention_counts_connections_by_age(spark):
+    monday = dt.date(2024, 1, 1)
+    moment = lambda days, hms="12:00:00": at(hms, monday + dt.timedelta(days))
+    changes = spark.createDataFrame(
+        [(1, "u", "p", "created", moment(1)), (2, "u", "p", "created", moment(9)), (3, "v", "p", "created", moment(6)),
+         (4, "old", "p", "created", moment(-9)), (5, "w", "p", "rotated", moment(1))], CONNECTION_CHANGES_SCHEMA)
+    rows = [(1, "u", "p", "a", "task_completed", moment(1)), (2, "u", "p", "b", "task_completed", moment(8, "11:59:59")),
+            (3, "v", "p", "c", "task_completed", moment(13)), (4, "v", "p", "d", "task_failed", moment(6)),
+            (5, "u", "p", "e", "task_completed", moment(0)), (6, "old", "p", "f", "task_completed", moment(2))]
+    winners = threads.final_status(events(spark, rows), require_user=True)
+    got = retention.connection_retention(winners, changes, moment(0, "00:00:00"), moment(28, "00:00:00"))
+    assert sorted(tuple(r) for r in got.collect()) == [(monday, 0, 2, 1), (monday, 1, 2, 1), (monday, 2, 2, 0)]
+
+
+def test_retries_are_followed_across_days(spark):
+    night, morning = at("23:30:00"), at("01:29:59", dt.date(2024, 2, 2))
+    rows = [(1, "u", "p", "a", "task_failed", at("08:00:00")), (2, "u", "p", "b", None, at("08:00:00")),
+            (3, "u", "p", "c", "task_completed", at("10:00:00"), "x", "y", "retry"), (4, "u", "p", "d", "task_failed", night),
+            (5, "u", "p", "e", "task_completed", morning, "x", "y", None), (6, "u", "p", "f", "url_blocked", at("03:00:00", dt.date(2024, 2, 2)))]
+    got = {tuple(r) for r in failures.retry_outcomes(threads.final_status(events(spark, rows), require_user=True)).collect()}
+    assert got == {("task_failed", "user", 0, 1, 0), (None, "retry", 2, 1, 1), ("task_failed", None, 49, 1, 1), ("url_blocked", None, None, 1, 0)}
+
+
+def test_agents_that_meet_for_one_moment_overlap(spark):
+    span = lambda i, thread, *times: [(i + n, None, None, thread, "s", at(t)) for n, t in enumerate(times)]
+    rows = (span(0, "a", "08:10:00", "08:20:00") + span(10, "b", "08:20:00", "10:00:00") + span(20, "c", "08:20:00")
+            + span(30, "d", "10:00:01", "10:30:00") + span(40, None, "08:20:00"))
+    rows.append((50, "u", "p", "a", "s", dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)))
+    got = concurrency.hourly_concurrency(events(spark, rows)).orderBy("hour").collect()
+    assert [tuple(r)[1:] for r in got] == [(3, 3, 3000.0), (0, 1, 3600.0), (1, 1, 1799.0)]
+    assert got[0].hour.astimezone(dt.timezone.utc) == at("08:00:00")
