@@ -14,6 +14,7 @@ more pass, so the size of what is sent never depends on the data.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -152,10 +153,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOC
 
     ``items`` is sorted as text and ``spans`` holds [first word, last word + 1).
     Texts without words, null texts and an empty benchmark give empty lists.
-    Several items may share an id; it then appears once.
+    Several items may share an id; it then appears once.  Rows that share a
+    ``doc_id`` are judged one by one, and each gets a row.
     """
     docs = docs.select("doc_id", "text")
-    schema = "doc_id long, n_words long, items array<string>, spans array<struct<first:long,last:long>>"
+    schema = "doc_id long, text_hash long, n_words long, items array<string>, spans array<struct<first:long,last:long>>"
     passes = []
     for table in item_blocks(benchmark, block_bytes):
         windows = Windows(table["text"].combine_chunks())
@@ -163,14 +165,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOC
         # Stored, so that only one block at a time is held.
         passes.append(stored(docs.mapInArrow(_search(windows, np.array(table["item_id"].to_pylist(), object)), schema), "passages"))
     if len(passes) == 1:
-        return passes[0]
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionAll(more)
-    return (found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
+        return passes[0].drop("text_hash")
+    # Equal rows have equal findings, so each pass gives one of them and their number.
+    found = reduce(DataFrame.unionAll, [
+        p.groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("n_words", "items", "spans")])
+        for p in passes])
+    return (found.groupBy("doc_id", "text_hash").agg(
+        F.first("copies").alias("copies"),
+        F.first("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.flatten(F.collect_list("spans")).alias("spans")))
+        F.flatten(F.collect_list("spans")).alias("spans"))
+        .select("doc_id", "n_words", "items", "spans", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).drop("copy"))
 
 
 def _search(windows: Windows, names: np.ndarray):
@@ -191,11 +196,12 @@ def _search(windows: Windows, names: np.ndarray):
                     else:
                         spans[t].append({"first": a, "last": last})
                     items[t].append(int(windows.item[w]))
+                texts_hashed = span_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, n), pa.array(np.diff(firsts)),
+                    batch.column(0).slice(first, n), pa.array(texts_hashed), pa.array(np.diff(firsts)),
                     pa.array([sorted({names[i] for i in own if names[i] is not None}) for own in items], pa.list_(pa.string())),
                     pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))],
-                    names=["doc_id", "n_words", "items", "spans"])
+                    names=["doc_id", "text_hash", "n_words", "items", "spans"])
 
     return search
 

@@ -7,6 +7,7 @@ a softmax over two outputs turns that mean into the chance of good quality.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,50 +18,53 @@ from pyspark.sql import functions as F
 from fetchlens.config import table_path
 from fetchlens.llm.labels import Sample, held_out, training_sample
 from fetchlens.llm.scoring import score_texts
-from fetchlens.llm.text_arrays import NOT_SPACE, STEP, ranges, span_hasher, text_slices, words
+from fetchlens.llm.text_arrays import NOT_SPACE, STEP, span_hasher, text_slices, words
 
 SLOTS = 1 << 17
 SIZE = 16
-GRAMS = (2, 3, 4)  # bytes
-LONGEST_WORD = 40  # of longer words, the n-grams of this many first and last bytes count
+GRAMS = (2, 3, 4)  # characters
+BLOCK = 1 << 18  # n-grams looked at together, so that a text without spaces needs no more memory than others
 TRAINING_TEXTS = 3000  # of each label, at most
 AGAIN = 0  # the slot of a word pair that is one word twice
 
 
-@dataclass(frozen=True)
-class Words:
-    """The words of a slice: ``text`` and ``kind`` of each, and the slots of each distinct kind."""
-
-    text: np.ndarray
-    kind: np.ndarray
-    slots: np.ndarray
-    owner: np.ndarray
-    size: np.ndarray
-
-
-def subwords(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Words as they are written, with their n-grams; the last kind is the pair of equal words."""
-    starts, ends, firsts = words(data, bounds, NOT_SPACE)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
-    hashes = span_hasher(data)
-    keys, first, kind = np.unique(hashes(starts, ends), return_index=True, return_inverse=True)
-    begin, end, n = starts[first], ends[first], len(keys)
-    slots, owner = [keys], [np.arange(n)]
-    for i, gram in enumerate(GRAMS):
-        number = np.maximum(0, np.minimum(end - begin, LONGEST_WORD) - gram + 1)
-        at = [ranges(begin, number)]
-        of = [np.repeat(np.arange(n), number)]
-        tail = np.flatnonzero(end - begin > LONGEST_WORD)
-        at.append(ranges(end[tail] - LONGEST_WORD, number[tail]))
-        of.append(np.repeat(tail, number[tail]))
-        at = np.concatenate(at)
-        slots.append(hashes(at, at + gram) ^ STEP[16 + i])
-        owner.append(np.concatenate(of))
-    again = np.flatnonzero((kind[1:] == kind[:-1]) & (text[1:] == text[:-1])) + 1
-    slots = np.concatenate([(np.concatenate(slots) % np.uint64(SLOTS - 1)).astype(np.int64) + 1, [AGAIN]])
-    owner = np.concatenate([*owner, [n]])
-    return Words(np.concatenate([text, text[again]]), np.concatenate([kind, np.full(len(again), n)]),
-                 slots, owner, np.bincount(owner, minlength=n + 1))
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(SLOTS - 1)).astype(np.int64) + 1
+
+
+class Subwords:
+    """The words of a slice as they are written: ``text`` and ``kind`` of each, and ``size``, the slots per distinct kind.
+
+    The last kind is the pair of equal words.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        starts, ends, firsts = words(data, bounds, NOT_SPACE)
+        text = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
+        self._hashes = span_hasher(data)
+        self._keys, first, kind = np.unique(self._hashes(starts, ends), return_index=True, return_inverse=True)
+        # Where characters begin: every byte but the continuations of UTF-8.
+        self._chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        self._begin = np.searchsorted(self._chars, starts[first])
+        self._length = np.searchsorted(self._chars, ends[first]) - self._begin
+        grams = sum(np.maximum(0, self._length - gram + 1) for gram in GRAMS)
+        self.size = np.append(1 + grams, 1)
+        again = np.flatnonzero((kind[1:] == kind[:-1]) & (text[1:] == text[:-1])) + 1
+        self.text = np.concatenate([text, text[again]])
+        self.kind = np.concatenate([kind, np.full(len(again), len(self._keys))])
+
+    def slots(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(slot, kind) of every distinct word and each of its n-grams, in blocks."""
+        yield np.append(_slots(self._keys), AGAIN), np.arange(len(self.size))
+        for i, gram in enumerate(GRAMS):
+            number = np.maximum(0, self._length - gram + 1)
+            until = np.cumsum(number)
+            total = int(number.sum())
+            for first in range(0, total, BLOCK):
+                place = np.arange(first, min(first + BLOCK, total))
+                kind = np.searchsorted(until, place, side="right")
+                at = (self._begin - until + number)[kind] + place
+                yield _slots(self._hashes(self._chars[at], self._chars[at + gram]) ^ STEP[16 + i]), kind
 
 
 @dataclass(frozen=True)
@@ -76,10 +80,10 @@ class EmbeddingModel:
         bias = self.bias[1] - self.bias[0]
         if len(data) == 0:
             return np.full(n, bias)
-        found = subwords(data, bounds)
+        found = Subwords(data, bounds)
         # The output layer is linear, so it can be applied to the vectors before the means are taken.
         by_slot = self.vectors @ (self.output[1] - self.output[0])
-        by_kind = np.bincount(found.owner, by_slot[found.slots], len(found.size)) / found.size
+        by_kind = sum(np.bincount(kind, by_slot[slot], len(found.size)) for slot, kind in found.slots()) / found.size
         total = np.bincount(found.text, by_kind[found.kind], n)
         return bias + total / np.maximum(1, np.bincount(found.text, minlength=n))
 
@@ -88,21 +92,15 @@ def _features(sample: Sample) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per text the distinct slots and their shares, which add up to 1."""
     result = []
     for _, data, bounds in text_slices(pa.array(sample.texts, pa.string())):
-        if len(data) == 0:
-            result += [(np.empty(0, np.int64), np.empty(0, np.float32))] * (len(bounds) - 1)
-            continue
-        found = subwords(data, bounds)
-        order = np.argsort(found.owner, kind="stable")
-        begin = np.cumsum(found.size) - found.size
-        by_text = np.argsort(found.text, kind="stable")
-        kinds = np.split(found.kind[by_text], np.searchsorted(found.text[by_text], np.arange(1, len(bounds) - 1)))
-        for own in kinds:
-            kind, count = np.unique(own, return_counts=True)
-            size = found.size[kind]
-            slots = found.slots[order[ranges(begin[kind], size)]]
-            share = np.repeat(count / size, size) / max(1, count.sum())
-            own, where = np.unique(slots, return_inverse=True)
-            result.append((own, np.bincount(where, share, len(own)).astype(np.float32)))
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            shares = np.zeros(SLOTS)
+            if last > first:
+                found = Subwords(data[first:last], np.array([0, last - first]))
+                weight = np.bincount(found.kind, minlength=len(found.size)) / found.size / max(1, len(found.kind))
+                for slot, kind in found.slots():
+                    shares += np.bincount(slot, weight[kind], SLOTS)
+            own = np.flatnonzero(shares)
+            result.append((own, shares[own].astype(np.float32)))
     return result
 
 
@@ -131,7 +129,12 @@ def fit(sample: Sample, epochs: int = 8, rate: float = 2.0) -> EmbeddingModel:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality of every document; a third of the labelled ones is kept back for measuring."""
+    """Quality of every document; a third of the labelled ones is kept back for measuring.
+
+    Null texts, and those without words, get the score that no word moves: the share of
+    good texts among the labelled ones, as far as the model learned it.  Without labels
+    every text scores the same.
+    """
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     fold = held_out("doc_id", 3, 1)

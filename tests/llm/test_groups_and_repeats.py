@@ -90,3 +90,13 @@ def test_empty_tables_give_empty_results(spark, no_docs):
     assert group_similar(no_docs).count() == 0
     assert remove_repeats(no_docs).count() == 0
     assert find_passages(no_docs, benchmark).count() == 0
+
+
+def test_repeated_ids_are_judged_alike_with_any_number_of_item_blocks(spark):
+    passages = [" ".join(f"{topic}{i}" for i in range(15)) for topic in ("ship", "tree", "moon")]
+    benchmark = spark.createDataFrame([(f"item{i}", t) for i, t in enumerate(passages)], "item_id string, text string")
+    rows = [(1, passages[0] + " and more"), (1, passages[0] + " and more"), (1, "nothing " + passages[2]), (1, None),
+            (2, " ".join(passages)), (None, passages[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (sorted(map(str, judge_contamination(find_passages(docs, benchmark, block_bytes=size)).collect())) for size in (1 << 20, 10))
+    assert one == many and len(one) == len(rows)
