@@ -1,16 +1,20 @@
-"""Count the tokens of whole texts with a finite-state transducer.
-
-The split rule of byte-level BPE tokenizers is compiled into a transition table.
-Its transitions say where a word begins, and the transition that closes a word
-emits the number of tokens of that word.  Texts run through the table in chunks
-side by side: each chunk yields a map from entry state to exit state, a prefix
-scan composes the maps, and every chunk then knows the state it begins in.  So a
-long text is not a long sequential job.
+"""Count the tokens of whole texts with two finite-state transducers.
+
+The first is the split rule of byte-level BPE tokenizers, compiled into a transition
+table that says where a word begins.  Texts run through it in chunks side by side:
+each chunk yields a map from entry state to exit state, a prefix scan composes the
+maps, and every chunk then knows the state it begins in.  So a long text is not a long
+sequential job.
+
+The second is compiled from the tokenizer's merge rules (see ``merge_transducer``).
+Its transitions carry token counts, which add up to the tokens of a word.  Each distinct
+word of a slice of text runs through it once.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fetchlens.config import table_path
-from fetchlens.llm.text_arrays import text_slices
-from fetchlens.llm.word_tokens import read_definition, texts_with, word_table
+from fetchlens.llm.merge_transducer import MergeTransducer, merge_transducer
+from fetchlens.llm.text_arrays import span_hashes, text_slices
+from fetchlens.llm.word_tokens import read_definition, texts_with
 
 # Kinds of characters.  MARK2 and MARK3 are apostrophes that may begin a contraction of 2 or 3 characters.
 LETTER, DIGIT, MARK, MARK2, MARK3, SPACE, BLANK = range(7)
@@ -112,22 +117,29 @@ def word_begins(inputs: np.ndarray, chunk: int = 256) -> np.ndarray:
     return begins.T.reshape(-1)[: len(inputs)]
 
 
-def token_totals(definition: str, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def token_totals(transducer: MergeTransducer, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Tokens of each text of a slice."""
+    totals = np.zeros(len(bounds) - 1, np.int64)
     if len(data) == 0:
-        return np.zeros(len(bounds) - 1, np.int64)
-    table = word_table(definition)
+        return totals
+    # The tokenizer's own strings are one token each, and what stands around them is encoded apart.
+    own, spans = re.compile(b"|".join(map(re.escape, sorted(transducer.special, key=len, reverse=True))) or b"(?!)"), []
+    for i in texts_with(data, bounds, transducer.special).tolist():
+        found = [m.span() for m in own.finditer(data[bounds[i] : bounds[i + 1]].tobytes())]
+        totals[i] = len(found)
+        spans += [(bounds[i] + a, bounds[i] + b) for a, b in found]
+    edges = np.unique(np.concatenate([bounds[:-1], np.array(spans, np.int64).reshape(-1)]))
     at = np.flatnonzero((data & 0xC0) != 0x80)  # byte position of each character
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).astype(np.int64)
-    firsts = np.searchsorted(at, bounds[:-1][np.diff(bounds) > 0])
-    starts = at[word_begins(symbols(codes, firsts))]
+    starts = at[word_begins(symbols(codes, np.searchsorted(at, edges[edges < len(data)])))]
     ends = np.append(starts[1:], len(data))
-    rows = table.find(data, starts, ends, data)
-    totals = np.diff(np.concatenate([[0], np.cumsum(table.counts[rows])])[np.searchsorted(starts, bounds)])
-    for i in texts_with(data, bounds, table.special).tolist():
-        text = data[bounds[i] : bounds[i + 1]].tobytes().decode()
-        totals[i] = len(table.tokenizer.encode(text, add_special_tokens=False).ids)
-    return totals
+    _, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    whole = data.tobytes()
+    words = (whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist()))
+    counts = np.fromiter(map(transducer.count, words), np.int64, len(first))[which]
+    for a, b in spans:
+        counts[slice(*np.searchsorted(starts, [a, b]))] = 0
+    return totals + np.diff(np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, bounds)])
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,11 +151,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     definition = read_definition(tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = merge_transducer(definition)
         for batch in batches:
             for first, data, bounds in text_slices(batch.column(1), 2 << 20):
                 keys = batch.column(0).slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(np.diff(bounds)), pa.array(token_totals(definition, data, bounds))],
+                    [keys, pa.array(np.diff(bounds)), pa.array(token_totals(transducer, data, bounds))],
                     names=["key", "n_bytes", "n_tokens"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

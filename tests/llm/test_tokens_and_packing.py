@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import zlib
+from random import Random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from fetchlens.llm.merge_transducer import MergeTransducer
 from fetchlens.llm.packing import best_fit_decreasing, pack_documents, sequences_needed
 from fetchlens.llm.token_counts import count_tokens
 
@@ -25,6 +27,27 @@ def test_token_counts_equal_the_library(docs, no_docs, texts):
     assert count_tokens(no_docs, path).count() == 0
 
 
+def test_word_counts_equal_the_library_on_random_words():
+    path = tokenizer_file("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        transducer = MergeTransducer(file.read(), most_states=5000)
+    library, random = Tokenizer.from_file(path), Random(7)
+    words = ["".join(random.choices(letters, k=random.randint(1, 40)))
+             for letters in ("ab", "etaoinshr", "abcdefghijklmnopqrstuvwxyz", "éüñ中文日本語") for _ in range(500)]
+    words += ["a" * 5000, " indivisibilities", "antidisestablishmentarianism"]
+    expected = [len(e.ids) for e in library.encode_batch(words, add_special_tokens=False)]
+    assert [transducer.count(w.encode()) for w in words] == expected
+
+
+def test_the_tokenizers_own_strings_count_as_one_token(spark):
+    path = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["<|endoftext|>", "one  <|endoftext|> two<|endoftext|><|endoftext|>'s", "<|endoftext", "|>", "it's <|endoftext|>  ", "'<|endoftext|>s"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert ({r.doc_id: r.n_tokens for r in count_tokens(docs, path).collect()}
+            == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)})
+
+
 def test_sequences_hold_every_token_once(docs, no_docs, texts):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
