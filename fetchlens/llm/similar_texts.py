@@ -280,7 +280,7 @@ def _links_between_groups(near: DataFrame, groups: DataFrame, texts: DataFrame,
     chunks = lambda c: F.ceil(F.col(c) / CHUNK_SETS).cast("int")
     chunk = lambda c: F.pmod(F.xxhash64("name"), chunks(c)).cast("int")
     every = lambda c: F.explode(F.sequence(F.lit(0), chunks(c) - 1))
-    sets = stored(sets.join(of_hood, "hood"), "neighbourhoods")
+    sets = stored(sets.join(stored(of_hood, "mixed"), "hood"), "neighbourhoods")
     indexed = sets.withColumns({"row": chunk("all"), "query": F.lit(False)}).withColumn("column", every("others"))
     queries = sets.where("root <> largest").withColumns({"column": chunk("others"), "query": F.lit(True)}).withColumn("row", every("all"))
     cells = indexed.unionByName(queries).select(F.xxhash64("hood", "row", "column").alias("cell"), "query", "name", "root")
