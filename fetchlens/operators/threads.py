@@ -40,9 +40,13 @@ def known_events(events: DataFrame, require_user: bool = False) -> DataFrame:
 
 
 def final_status(
-    events: DataFrame, require_user: bool = False, keep: Sequence[str] = (), log: EventLog = AGENT_LOG
+    events: DataFrame,
+    require_user: bool = False,
+    keep: Sequence[str] = (),
+    log: EventLog = AGENT_LOG,
+    by: Sequence[str] = ("thread_id",),
 ) -> DataFrame:
-    """One winning event per ``thread_id``, with its UTC ``attempt_date``.
+    """One winning event per ``thread_id``, or other key, with its UTC ``attempt_date``.
 
     Planned as ``row_number() = 1`` over the thread: Catalyst keeps only the
     best row per thread and map task *before* the shuffle (a partial window
@@ -50,7 +54,7 @@ def final_status(
     reducer as one row per map task.
     """
     ranked = known_events(events, require_user).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("thread_id").orderBy(*winner_order(log)))
+        "_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*winner_order(log)))
     )
     return (
         ranked.where(F.col("_rank") == 1)
