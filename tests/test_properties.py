@@ -13,6 +13,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from fetchlens.operators import outcomes, sessions, threads
+from fetchlens.schema import LOGIN_PROMPTS
 from fixtures import AS_OF, events
 
 BASE = dt.datetime(2024, 1, 30, 8, 0, tzinfo=dt.timezone.utc)
@@ -43,7 +44,7 @@ def brute_force_intervals(b_rows):
     out = []
     for key in {(r["user_id"], r["provider_id"]) for r in pts}:
         mine = [r for r in pts if (r["user_id"], r["provider_id"]) == key]
-        prompt_times = sorted({r["created_at"] for r in mine if r["status"] in sessions.LOGIN_PROMPTS})
+        prompt_times = sorted({r["created_at"] for r in mine if r["status"] in LOGIN_PROMPTS})
         for i, start in enumerate(prompt_times):
             end = prompt_times[i + 1] if i + 1 < len(prompt_times) else None
             inside = [r for r in mine if r["created_at"] > start and (end is None or r["created_at"] < end)]
