@@ -29,17 +29,12 @@ PIECES_PER_PARTITION = 50_000
 MERGED_PARTITIONS = 8  # so many partitions pack their released pieces together
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per piece: ``key``, ``piece``, ``start``, ``length`` and the CRC-32 of its ids.
-
-    A document is its ids and a separator; only longer ones are cut.  Null and
-    empty texts are the separator alone.  The tokenizer must lower-case and drop white space.
-    """
-    definition = read_definition(tokenizer_file)
+def _cutter(definition: str, capacity: int):
+    """Cuts texts slice by slice: a worker keeps the memory that its largest slice took."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in text_slices(batch.column(1), 2 << 20):
+            for first, data, bounds in text_slices(batch.column(1)):
                 ids, at = lower_case_ids(word_table(definition), data, bounds)
                 texts = np.arange(len(bounds) - 1)
                 ids, at = np.insert(ids, at[1:], SEPARATOR_ID), at + np.arange(len(at))
@@ -55,6 +50,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, key: str =
                      pa.array(start), pa.array(length), pa.array(sums, pa.int64())],
                     names=["key", "piece", "start", "length", "ids_crc32"])
 
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per piece: ``key``, ``piece``, ``start``, ``length`` and the CRC-32 of its ids.
+
+    A document is its ids and a separator; only longer ones are cut.  Null and
+    empty texts are the separator alone.  The tokenizer must lower-case and drop white space.
+    """
+    cut = _cutter(read_definition(tokenizer_file), capacity)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(cut, f"key {kind}, piece int, start long, length long, ids_crc32 long").withColumnRenamed("key", key)

@@ -7,12 +7,15 @@ import zlib
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from fetchlens.llm.merge_transducer import MergeTransducer
-from fetchlens.llm.packing import best_fit_decreasing, pack_documents, sequences_needed
+from fetchlens.llm.packing import _cutter, best_fit_decreasing, pack_documents, sequences_needed
+from fetchlens.llm.text_arrays import SLICE_BYTES
 from fetchlens.llm.token_counts import count_tokens
+from fetchlens.llm.word_tokens import read_definition
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,3 +77,13 @@ def test_lower_bound_is_met(lengths, needed):
     assert sequences_needed(lengths, 10) == needed
     if len(lengths):
         assert len(best_fit_decreasing(lengths, 10)[2]) == needed
+
+
+def test_a_batch_is_tokenized_in_small_slices():
+    """A worker keeps the memory of its largest slice, so a batch of many texts is not one slice."""
+    texts = ["some words of a text " * 500] * 60
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60)), pa.array(texts)], names=["key", "text"])
+    pieces = list(_cutter(read_definition(tokenizer_file("word_bpe_49k.json")), 2048)(iter([batch])))
+    keys = [set(p["key"].to_pylist()) for p in pieces]
+    assert set().union(*keys) == set(range(60))
+    assert max(len(k) for k in keys) * len(texts[0]) <= SLICE_BYTES
