@@ -15,20 +15,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fetchlens.functions.arith import MICROS_PER_HOUR, utc_date
 from fetchlens.schema import AGENT_LOG, THREAD_COLUMNS, EventLog
 
 
-def winner_order(log: EventLog = AGENT_LOG) -> list:
+def winner_merits(log: EventLog = AGENT_LOG) -> list[Column]:
+    """What the events of a thread are compared by, in this order; the largest wins, and null loses."""
+    completed = F.when(F.col("status").isin(*log.success), 1).otherwise(0)
+    return [completed.alias("completed"), F.col("created_at"), *[F.col(c) for c in log.ties]]
+
+
+def winner_order(log: EventLog = AGENT_LOG) -> list[Column]:
     """Sort order that puts the winning event of a thread first."""
-    return [
-        F.when(F.col("status").isin(*log.success), 1).otherwise(0).desc(),
-        F.col("created_at").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in log.ties],
-    ]
+    return [merit.desc_nulls_last() for merit in winner_merits(log)]
 
 
 def known_events(events: DataFrame, require_user: bool = False) -> DataFrame:
