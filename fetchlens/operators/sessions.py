@@ -64,22 +64,23 @@ def timed(threads: DataFrame) -> DataFrame:
     return threads.where(F.col("created_at").isNotNull()).withColumn("ts", F.unix_micros("created_at"))
 
 
-def interval_activity(threads: DataFrame, log: EventLog = AGENT_LOG) -> DataFrame:
+def interval_activity(threads: DataFrame, log: EventLog = AGENT_LOG, by: Sequence[str] = PAIR) -> DataFrame:
     """Login intervals with the attempts and successes inside each.
 
-    ``threads`` are final thread events as the session job chooses them.
+    ``threads`` are final thread events as the session job chooses them.  ``by``
+    may add columns to the connection, to keep several versions of it apart.
     """
     points = timed(threads).select(
-        *PAIR, "ts", "event_id", "account_id", "provider_name",
+        *by, "ts", "event_id", "account_id", "provider_name",
         is_prompt(log).alias("is_prompt"), _is(log.success).alias("is_done"))
     opens = F.col("is_prompt") & (F.col("ts") == F.col("stretch_start"))
-    intervals = between_marks(points, PAIR, F.col("is_prompt"), {
+    intervals = between_marks(points, by, F.col("is_prompt"), {
         "_opener": (F.max(F.when(opens, F.struct("event_id", "account_id", "provider_name"))), F.max),
         "fetch_attempts": (F.count_if(inside()), F.sum),
         "successful_fetches": (F.count_if(inside() & F.col("is_done")), F.sum),
     })
     return intervals.where(F.col("stretch_start").isNotNull()).select(
-        *PAIR,
+        *by,
         F.timestamp_micros("stretch_start").alias("login_time"),
         F.timestamp_micros("stretch_end").alias("next_login_time"),
         "_opener.account_id",
